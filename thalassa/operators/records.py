@@ -239,25 +239,32 @@ NC_TYPE_TO_SQL = {"float": "double", "double": "double", "byte": "bigint", "shor
 
 
 def header_variables(decoded: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Distinct (column, type) of the header variables the files bring."""
+    """Distinct (column, type) of the header variables the files bring, with
+    the first position at which a file declares each."""
     files = _records(readable(decoded).where(F.col("kind").isin(list(kinds))))
     rec_dim = F.col("__rec_dim")
     mapping = F.create_map(*[x for k, t in NC_TYPE_TO_SQL.items() for x in (F.lit(k), F.lit(t))])
     cells = files.select(F.explode(F.filter(F.col("variables"), lambda v: _eligible(v, rec_dim))).alias("v"))
-    return cells.select(F.col("v.lname").alias("column_name"),
-                        F.element_at(mapping, F.col("v.nc_type")).alias("data_type")).distinct()
+    return cells.groupBy(F.col("v.lname").alias("column_name"),
+                         F.element_at(mapping, F.col("v.nc_type")).alias("data_type")).agg(
+        F.min("v.position").alias("position"))
 
 
-def fit_header_columns(decoded: DataFrame, kinds: Sequence[str]) -> list[tuple[str, str]]:
-    """Sorted header columns with their inferred types (a bounded collect:
-    one row per distinct variable name)."""
-    found: dict[str, str] = {}
+def fit_header_columns(decoded: DataFrame, kinds: Sequence[str], order: str = "name") -> list[tuple[str, str]]:
+    """Header columns with their inferred types, sorted by name (or by first
+    position in the files); a bounded collect, one row per distinct name."""
+    found: dict[str, tuple[str, int]] = {}
     rank = {"double": 0, "bigint": 1, "string": 2}
     for r in header_variables(decoded, kinds).collect():
         prev = found.get(r["column_name"])
-        if prev is None or rank[r["data_type"]] > rank[prev]:
-            found[r["column_name"]] = r["data_type"]
-    return sorted(found.items())
+        if prev is None:
+            found[r["column_name"]] = (r["data_type"], r["position"])
+        else:
+            t = r["data_type"] if rank[r["data_type"]] > rank[prev[0]] else prev[0]
+            found[r["column_name"]] = (t, min(prev[1], r["position"]))
+    if order == "position":
+        return [(c, t) for c, (t, _) in sorted(found.items(), key=lambda kv: (kv[1][1], kv[0]))]
+    return [(c, t) for c, (t, _) in sorted(found.items())]
 
 
 def derive_header_columns(rows: DataFrame, columns: Sequence[tuple[str, str]], present_col: str,
@@ -280,8 +287,7 @@ def derive_header_columns(rows: DataFrame, columns: Sequence[tuple[str, str]], p
             has = F.array_contains(present, F.lit(name))
             present = F.array_union(
                 F.filter(present, _not_equal(name)),
-                F.when(has, F.array(*[F.lit(k) for k in calibration_keys]) if calibration_keys
-                       else F.array().cast("array<string>")).otherwise(F.array().cast("array<string>")))
+                F.when(has, F.map_keys(entries)).otherwise(F.array().cast("array<string>")))
         else:
             out.append(F.col(name))
     out.append(present.alias(present_col))
