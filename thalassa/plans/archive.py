@@ -164,3 +164,24 @@ def flat_measurement_export_job(spark: SparkSession, data_dir: str, root: str |
     stored = spark.read.parquet(f"{out}/parquet")
     write_csv(stored, f"{out}/csv")
     return stored
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+SCAN_NC_FOLDERS_SQL = """
+SELECT path,
+       regexp_extract(path, '/(meta|prof|tech|sprof|rtraj)_files/([^/]*\\.nc)$', 1) AS kind,
+       regexp_extract(path, '/(meta|prof|tech|sprof|rtraj)_files/([^/]*\\.nc)$', 2) AS filename
+FROM nc_files
+WHERE regexp_matches(path, '/(meta|prof|tech|sprof|rtraj)_files/[^/]*\\.nc$')
+"""
+
+UNSEEN_FILES_SQL = """
+WITH c AS (
+  SELECT path,
+         regexp_extract(path, '/(meta|prof|tech|sprof|rtraj)_files/([^/]*\\.nc)$', 1) AS kind,
+         regexp_extract(path, '/(meta|prof|tech|sprof|rtraj)_files/([^/]*\\.nc)$', 2) AS filename
+  FROM nc_files WHERE regexp_matches(path, '/(meta|prof|tech|sprof|rtraj)_files/[^/]*\\.nc$')
+)
+SELECT * FROM c WHERE filename NOT IN (SELECT filename FROM processedfiles WHERE filename IS NOT NULL)
+"""

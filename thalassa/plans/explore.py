@@ -244,3 +244,57 @@ def profile_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def depth_time_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature per float, month and 50-dbar pressure band."""
     return depth_time_grid(_read(spark, data_dir, "profiles"), _read(spark, data_dir, "measurements"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+COMPARE_PARAMETERS_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT pres, temp, psal, pres_adjusted, temp_adjusted, psal_adjusted, doxy FROM measurements)
+  ON pres, temp, psal, pres_adjusted, temp_adjusted, psal_adjusted, doxy INTO NAME parameter VALUE value
+)
+SELECT p.parameter, CAST(count(l.value) AS BIGINT) AS n, avg(l.value) AS mean, min(l.value) AS minimum,
+       max(l.value) AS maximum
+FROM (VALUES ('pres'), ('temp'), ('psal'), ('pres_adjusted'), ('temp_adjusted'), ('psal_adjusted'), ('doxy')) p(parameter)
+LEFT JOIN (SELECT parameter, value FROM long WHERE NOT isnan(value)) l ON l.parameter = p.parameter
+GROUP BY p.parameter
+"""
+
+NEAREST_FLOATS_SQL = """
+WITH pos AS (
+  SELECT DISTINCT platform_number, latitude, longitude FROM profiles
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), d AS (
+  SELECT s.request_id, s.k, p.platform_number,
+         min(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(p.latitude - s.latitude) / 2), 2)
+             + cos(radians(s.latitude)) * cos(radians(p.latitude)) * pow(sin(radians(p.longitude - s.longitude) / 2), 2)))))
+           AS distance_km
+  FROM search_points s CROSS JOIN pos p
+  GROUP BY s.request_id, s.k, p.platform_number
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance_km, platform_number) AS rank FROM d
+)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, platform_number, distance_km FROM r WHERE rank <= k
+"""
+
+DEPTH_TIME_GRID_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY platform_number, cycle_number
+        ORDER BY date_update DESC NULLS LAST, CASE WHEN isnan(juld) THEN NULL ELSE juld END DESC NULLS LAST,
+                 direction NULLS LAST, data_mode NULLS LAST, latitude NULLS LAST, longitude NULLS LAST,
+                 sampling_scheme_summary NULLS LAST, data_centre NULLS LAST, station_parameters NULLS LAST,
+                 positioning_system NULLS LAST) AS rn
+    FROM profiles) WHERE rn = 1
+), obs AS (
+  SELECT m.platform_number, m.pres, m.temp,
+         make_timestamp(CAST(round(p.juld * 86400000000.0) AS BIGINT) - 631152000000000) AS observed_at
+  FROM measurements m JOIN latest p ON m.platform_number = p.platform_number AND m.cycle_number = p.cycle_number
+  WHERE p.juld IS NOT NULL AND NOT isnan(p.juld) AND m.pres IS NOT NULL AND NOT isnan(m.pres)
+    AND m.temp IS NOT NULL AND NOT isnan(m.temp)
+)
+SELECT platform_number, date_trunc('month', observed_at) AS month_start, floor(pres / 50.0) * 50.0 AS pres_bin,
+       avg(temp) AS mean_temp, CAST(count(*) AS BIGINT) AS n
+FROM obs GROUP BY 1, 2, 3
+"""

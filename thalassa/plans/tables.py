@@ -361,3 +361,108 @@ def drop_empty_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
         df.select(*[_q(c) for c in df.columns if c not in empty]).write.mode("overwrite").parquet(path)
         rows.append((name, empty, len(df.columns) - len(empty), path))
     return spark.createDataFrame(rows, "table_name string, dropped_columns array<string>, column_count int, path string")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what some of the jobs above return, over the
+# data set's tables registered as views under their own names.
+
+RECENT_FILES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY processed_at DESC NULLS FIRST, filename ASC) AS INTEGER) AS rank,
+       filename, processed_at
+FROM processedfiles
+ORDER BY processed_at DESC NULLS FIRST, filename ASC
+LIMIT 50
+"""
+
+UNION_BY_NAME_SQL = """
+SELECT platform_number, cycle_number, direction, data_mode, juld, latitude, longitude, date_update,
+       sampling_scheme_summary, data_centre, station_parameters, positioning_system,
+       CAST(NULL AS VARCHAR) AS parameter_data_mode
+FROM profiles
+UNION ALL
+SELECT platform_number, cycle_number, direction, data_mode, juld, latitude, longitude, date_update,
+       sampling_scheme_summary, data_centre, station_parameters, positioning_system, parameter_data_mode
+FROM sprof
+"""
+
+DROP_ALL_MISSING_SQL = """
+SELECT * FROM measurements
+WHERE NOT ((pres IS NULL OR isnan(pres)) AND (temp IS NULL OR isnan(temp)) AND (psal IS NULL OR isnan(psal)))
+"""
+
+COUNT_STALE_DUPLICATES_SQL = """
+SELECT 'meta' AS table_name, CAST(count(*) - count(DISTINCT (platform_number,)) AS BIGINT) AS stale_rows FROM meta
+UNION ALL SELECT 'profiles', CAST(count(*) - count(DISTINCT (platform_number, cycle_number)) AS BIGINT) FROM profiles
+UNION ALL SELECT 'tech', CAST(count(*) - count(DISTINCT (platform_number, cycle_number)) AS BIGINT) FROM tech
+UNION ALL SELECT 'sprof', CAST(count(*) - count(DISTINCT (platform_number, cycle_number)) AS BIGINT) FROM sprof
+"""
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'meta' AS table_name, platform_number, CAST(NULL AS INTEGER) AS cycle_number, CAST(NULL AS BIGINT) AS n_levels,
+       CAST(count(*) AS BIGINT) AS row_count, platform_number IS NULL AS has_null
+FROM meta GROUP BY platform_number HAVING count(*) > 1 OR platform_number IS NULL
+UNION ALL
+SELECT 'profiles', platform_number, cycle_number, NULL, count(*), platform_number IS NULL OR cycle_number IS NULL
+FROM profiles GROUP BY platform_number, cycle_number
+HAVING count(*) > 1 OR platform_number IS NULL OR cycle_number IS NULL
+UNION ALL
+SELECT 'tech', platform_number, cycle_number, NULL, count(*), platform_number IS NULL OR cycle_number IS NULL
+FROM tech GROUP BY platform_number, cycle_number
+HAVING count(*) > 1 OR platform_number IS NULL OR cycle_number IS NULL
+UNION ALL
+SELECT 'sprof', platform_number, cycle_number, NULL, count(*), platform_number IS NULL OR cycle_number IS NULL
+FROM sprof GROUP BY platform_number, cycle_number
+HAVING count(*) > 1 OR platform_number IS NULL OR cycle_number IS NULL
+UNION ALL
+SELECT 'measurements', platform_number, cycle_number, n_levels, count(*),
+       platform_number IS NULL OR cycle_number IS NULL OR n_levels IS NULL
+FROM measurements GROUP BY platform_number, cycle_number, n_levels
+HAVING count(*) > 1 OR platform_number IS NULL OR cycle_number IS NULL OR n_levels IS NULL
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT 'profiles' AS table_name, platform_number, cycle_number, CAST(count(*) AS BIGINT) AS row_count
+FROM profiles p WHERE NOT EXISTS (SELECT 1 FROM meta m WHERE m.platform_number = p.platform_number)
+GROUP BY platform_number, cycle_number
+UNION ALL
+SELECT 'tech', platform_number, cycle_number, count(*)
+FROM tech t WHERE NOT EXISTS (SELECT 1 FROM meta m WHERE m.platform_number = t.platform_number)
+GROUP BY platform_number, cycle_number
+"""
+
+DECODE_TIME_SQL = """
+SELECT platform_number, cycle_number, juld,
+       CASE WHEN juld IS NULL OR isnan(juld) OR isinf(juld) THEN NULL
+            ELSE make_timestamp(CAST(round(juld * 86400000000.0) AS BIGINT) - 631152000000000) END AS observed_at
+FROM profiles
+"""
+
+CASCADE_DELETE_SQL = """
+WITH d AS (SELECT DISTINCT platform_number FROM meta WHERE platform_type = 'TIDEPOLE')
+SELECT 'meta' AS table_name, CAST(count(*) AS BIGINT) AS rows_before,
+       CAST(count(*) FILTER (WHERE platform_number IN (SELECT platform_number FROM d)) AS BIGINT) AS rows_deleted,
+       CAST(count(*) FILTER (WHERE platform_number NOT IN (SELECT platform_number FROM d)
+                                OR platform_number IS NULL) AS BIGINT) AS rows_after FROM meta
+UNION ALL
+SELECT 'profiles', count(*), count(*) FILTER (WHERE platform_number IN (SELECT platform_number FROM d)),
+       count(*) FILTER (WHERE platform_number NOT IN (SELECT platform_number FROM d) OR platform_number IS NULL)
+FROM profiles
+UNION ALL
+SELECT 'tech', count(*), count(*) FILTER (WHERE platform_number IN (SELECT platform_number FROM d)),
+       count(*) FILTER (WHERE platform_number NOT IN (SELECT platform_number FROM d) OR platform_number IS NULL)
+FROM tech
+UNION ALL SELECT 'sprof', count(*), 0, count(*) FROM sprof
+UNION ALL SELECT 'measurements', count(*), 0, count(*) FROM measurements
+UNION ALL SELECT 'rtraj', count(*), 0, count(*) FROM rtraj
+"""
+
+NUMBERED_DUMP_SQL = """
+SELECT row_number() OVER (ORDER BY platform_number NULLS FIRST, cycle_number NULLS FIRST, date_update NULLS FIRST,
+           juld NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST, direction NULLS FIRST, data_mode NULLS FIRST,
+           sampling_scheme_summary NULLS FIRST, data_centre NULLS FIRST, station_parameters NULLS FIRST,
+           positioning_system NULLS FIRST) AS row_num, *
+FROM profiles
+ORDER BY row_num
+LIMIT 50
+"""

@@ -265,3 +265,34 @@ def training_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     view = training_view(profiles, meta, measurements)
     view.createOrReplaceTempView("training_data")
     return view
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+JOIN_PROFILE_META_SQL = """
+SELECT p.*, m.last_updated, m.platform_type, m.project_name, m.pi_name, m.date_update AS date_update_1,
+       m.calibration_equation_type, m.calib_pa0, m.calib_pa1, m.calib_ta0, m.calib_tb1, m.wmo_inst_type,
+       m.launch_date, m.float_serial_no, m.deployment_notes
+FROM profiles p LEFT JOIN meta m ON p.platform_number = m.platform_number
+"""
+
+JOIN_MEASUREMENTS_SQL = """
+SELECT p.*, m.last_updated, m.platform_type, m.project_name, m.pi_name, m.date_update AS date_update_1,
+       m.calibration_equation_type, m.calib_pa0, m.calib_pa1, m.calib_ta0, m.calib_tb1, m.wmo_inst_type,
+       m.launch_date, m.float_serial_no, m.deployment_notes,
+       ms.n_levels, ms.pres, ms.temp, ms.psal, ms.pres_qc, ms.temp_qc, ms.psal_qc, ms.pres_adjusted,
+       ms.temp_adjusted, ms.psal_adjusted, ms.doxy
+FROM profiles p LEFT JOIN meta m ON p.platform_number = m.platform_number
+LEFT JOIN measurements ms ON p.platform_number = ms.platform_number AND p.cycle_number = ms.cycle_number
+"""
+
+TRAINING_VIEW_SQL = """
+SELECT p.platform_number, p.cycle_number, p.latitude, p.longitude, p.direction, p.juld,
+       m.platform_type, m.project_name, m.pi_name,
+       ms.temp AS target_temperature, ms.pres AS pressure, ms.psal AS salinity
+FROM profiles p
+JOIN meta m ON p.platform_number = m.platform_number
+JOIN measurements ms ON p.platform_number = ms.platform_number AND p.cycle_number = ms.cycle_number
+WHERE p.latitude IS NOT NULL AND NOT isnan(p.latitude) AND p.longitude IS NOT NULL AND NOT isnan(p.longitude)
+  AND ms.temp IS NOT NULL AND NOT isnan(ms.temp) AND ms.pres IS NOT NULL AND NOT isnan(ms.pres)
+"""
