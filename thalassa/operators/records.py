@@ -239,23 +239,34 @@ NC_TYPE_TO_SQL = {"float": "double", "double": "double", "byte": "bigint", "shor
 
 
 def header_variables(decoded: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Distinct (column, type) of the header variables the files bring, with
-    the first position at which a file declares each."""
+    """Distinct (kind, column, type) of the header variables the files bring,
+    with the first position at which a file declares each."""
     files = _records(readable(decoded).where(F.col("kind").isin(list(kinds))))
     rec_dim = F.col("__rec_dim")
     mapping = F.create_map(*[x for k, t in NC_TYPE_TO_SQL.items() for x in (F.lit(k), F.lit(t))])
-    cells = files.select(F.explode(F.filter(F.col("variables"), lambda v: _eligible(v, rec_dim))).alias("v"))
-    return cells.groupBy(F.col("v.lname").alias("column_name"),
+    cells = files.select("kind", F.explode(F.filter(F.col("variables"), lambda v: _eligible(v, rec_dim))).alias("v"))
+    return cells.groupBy("kind", F.col("v.lname").alias("column_name"),
                          F.element_at(mapping, F.col("v.nc_type")).alias("data_type")).agg(
         F.min("v.position").alias("position"))
 
 
+def fit_header_columns_by_kind(decoded: DataFrame, kinds: Sequence[str], order: str = "name"
+                               ) -> dict[str, list[tuple[str, str]]]:
+    """:func:`fit_header_columns` for several kinds from one aggregation."""
+    rows = header_variables(decoded, kinds).collect()
+    return {k: _fitted([r for r in rows if r["kind"] == k], order) for k in kinds}
+
+
 def fit_header_columns(decoded: DataFrame, kinds: Sequence[str], order: str = "name") -> list[tuple[str, str]]:
     """Header columns with their inferred types, sorted by name (or by first
     position in the files); a bounded collect, one row per distinct name."""
+    return _fitted(header_variables(decoded, kinds).collect(), order)
+
+
+def _fitted(rows, order: str) -> list[tuple[str, str]]:
     found: dict[str, tuple[str, int]] = {}
     rank = {"double": 0, "bigint": 1, "string": 2}
-    for r in header_variables(decoded, kinds).collect():
+    for r in rows:
         prev = found.get(r["column_name"])
         if prev is None:
             found[r["column_name"]] = (r["data_type"], r["position"])

@@ -102,11 +102,17 @@ def ledger_after(ledger: DataFrame, decoded: DataFrame, processed_at: dt.datetim
 # --------------------------------------------------------------- headers
 
 
-def header_updates(decoded: DataFrame, kind: str) -> tuple[DataFrame, list[tuple[str, str]]]:
+def header_updates(decoded: DataFrame, kind: str, raw: list[tuple[str, str]] | None = None,
+                   keys: list[str] | None = None) -> tuple[DataFrame, list[tuple[str, str]]]:
     """Header rows of a kind's loaded files, derived columns applied, with the
-    names of the columns each file carries, and their column schema."""
-    raw = rec.fit_header_columns(decoded, [kind])
-    keys = rec.fit_calibration_keys(decoded) if kind == "meta" else []
+    names of the columns each file carries, and their column schema.
+
+    ``raw`` and ``keys`` are the fitted header columns and calibration keys;
+    they are fitted here when not given."""
+    if raw is None:
+        raw = rec.fit_header_columns(decoded, [kind])
+    if keys is None:
+        keys = rec.fit_calibration_keys(decoded) if kind == "meta" else []
     rows = rec.header_rows(decoded, raw, kinds=[kind], present_col=mg.PRESENT)
     return rec.derive_header_columns(rows, raw, mg.PRESENT, keys), rec.derived_schema(raw, keys)
 
@@ -118,11 +124,12 @@ def evolved_schema(table: DataFrame, decoded: DataFrame, kind: str) -> list[tupl
 
 
 def upsert_headers(table: DataFrame, decoded: DataFrame, kind: str,
-                   processed_at: dt.datetime | None = None) -> DataFrame:
+                   processed_at: dt.datetime | None = None, fitted: dict | None = None) -> DataFrame:
     """Merge the headers of loaded ``kind`` files into ``table`` by key."""
     name = HEADER_TABLE[kind]
     keys = cat.KEYS[name]
-    updates, incoming = header_updates(decoded, kind)
+    fitted = fitted or {}
+    updates, incoming = header_updates(decoded, kind, fitted.get(kind), fitted.get("calibration"))
     columns = mg.evolved_columns(table.schema, incoming)
     start = keep_latest(table, keys, version=cat.VERSION_COLUMN[name], observed="juld")
     merged = mg.merge(mg.base_rows(start, columns), mg.update_rows(updates, columns), keys, columns)
@@ -178,6 +185,7 @@ class ArchiveLoad:
         decoded_path = f"{workdir}/_decoded"
         ar.decode_files(unseen).write.mode("overwrite").parquet(decoded_path)
         self.decoded = spark.read.parquet(decoded_path)
+        self._fitted = None
 
     def statuses(self) -> DataFrame:
         return file_statuses(self.seen, self.decoded)
@@ -185,8 +193,16 @@ class ArchiveLoad:
     def errors(self) -> DataFrame:
         return errors(self.decoded)
 
+    def fitted(self) -> dict:
+        """Header columns of every kind and the calibration keys, fitted once."""
+        if self._fitted is None:
+            self._fitted = rec.fit_header_columns_by_kind(self.decoded, list(HEADER_TABLE))
+            self._fitted["calibration"] = rec.fit_calibration_keys(self.decoded)
+        return self._fitted
+
     def headers(self, kind: str) -> DataFrame:
-        return upsert_headers(self.tables[HEADER_TABLE[kind]], self.decoded, kind, self.processed_at)
+        return upsert_headers(self.tables[HEADER_TABLE[kind]], self.decoded, kind, self.processed_at,
+                              self.fitted())
 
     def measurements(self) -> DataFrame:
         return upsert_levels(self.tables["measurements"], self.decoded)

@@ -26,7 +26,7 @@ from thalassa.operators.dedup import keep_latest_observation
 from thalassa.operators.quality import column_validity, sparse_columns
 from thalassa.operators.reshape import (CATEGORY_COLUMNS, fit_categories, one_hot, one_hot_report,
                                         unique_names)
-from thalassa.session import new_output_path, use_utc
+from thalassa.session import checkpoint_root, new_output_path, use_utc
 from thalassa.sources.catalog import read_table, table_exists
 from thalassa.sources.sinks import write_csv, write_parquet
 
@@ -153,7 +153,11 @@ class TrainingTable:
             raise ValueError("the training join returned no rows")
         self.dropped = [r["column_name"] for r in measured if r["valid_pct"] < min_valid_pct]
         kept = joined.select(*[_q(c) for c in joined.columns if c not in self.dropped])
-        self.rows = keep_latest_observation(kept)
+        # The deduplicated rows feed both the category fit and the export:
+        # checkpoint them to the shared checkpoint folder so they are
+        # computed once and the plan below starts from stored rows.
+        checkpoint_root(kept.sparkSession)
+        self.rows = keep_latest_observation(kept).checkpoint(eager=True)
         wanted = categories if categories is not None else CATEGORY_COLUMNS
         self.encoded = [c for c in wanted if c in self.rows.columns]
         self.categories = fit_categories(self.rows, self.encoded)

@@ -226,7 +226,14 @@ def decode_files(files: DataFrame) -> DataFrame:
     limit = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
     if limit <= 0 or limit > DECODE_BATCH_FILES:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DECODE_BATCH_FILES))
-    return files.select("path", "kind", "filename", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    files = files.select("path", "kind", "filename", "content")
+    # A listing stored as few large Parquet row groups arrives in fewer
+    # splits than there are cores; spread its files before decoding.  A
+    # listing of many splits (the binaryFile source) is decoded in place.
+    parallelism = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        files = files.repartition(parallelism)
+    return files.mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
 # ------------------------------------------------------------ derived views
