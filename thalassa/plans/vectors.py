@@ -115,7 +115,7 @@ def exact_search(queries: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def approximate_search(queries: DataFrame, vectors: DataFrame, clusters: int | None = None,
-                       probe_fraction: float = 0.35, seed: int = 7) -> DataFrame:
+                       probe_fraction: float = 0.6, seed: int = 7) -> DataFrame:
     """Top-k search among the candidates of each query's nearest clusters.
 
     Candidates are clustered on their unit vectors by MLlib k-means; a query
