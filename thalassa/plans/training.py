@@ -99,7 +99,29 @@ def clean_strings(df: DataFrame) -> DataFrame:
 
 
 def cleaned_join(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
-    return clean_strings(join_measurements(profiles, meta, measurements))
+    """:func:`join_measurements` with every text value hex-decoded and cleaned.
+
+    Cleaning is per value, so each table is cleaned before the join, where
+    its rows are not yet repeated once per level; the joins still match on
+    the raw platform text, exactly as the uncleaned join does.
+    """
+    names = joined_names(profiles, meta, measurements)
+
+    def prepared(df: DataFrame, alias: str) -> DataFrame:
+        return df.select(*[(decode_hex_text(_q(f.name)) if isinstance(f.dataType, T.StringType) else _q(f.name)).alias(f.name)
+                        for f in df.schema.fields], F.col("platform_number").alias("__key")).alias(alias)
+
+    p, m = prepared(profiles, "p"), prepared(meta, "m")
+    cols = [F.col(f"p.`{c}`").alias(u) if t == "profiles" else F.col(f"m.`{c}`").alias(u)
+            for t, c, u in names if t != "measurements"]
+    base = p.join(m, F.col("p.__key") == F.col("m.__key"), "left").select(*cols, F.col("p.__key").alias("__key"))
+    if measurements is None:
+        return base.drop("__key")
+    b, ms = base.alias("b"), prepared(measurements, "ms")
+    cond = (F.col("b.__key") == F.col("ms.__key")) & (F.col("b.cycle_number") == F.col("ms.cycle_number"))
+    out = [F.col(f"b.`{u}`").alias(u) for t, _, u in names if t != "measurements"]
+    out += [F.col(f"ms.`{c}`").alias(u) for t, c, u in names if t == "measurements"]
+    return b.join(ms, cond, "left").select(*out)
 
 
 def training_rows(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
@@ -146,17 +168,18 @@ class TrainingTable:
 
     def __init__(self, profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None,
                  min_valid_pct: float = 1.0, categories: list[str] | None = None):
-        joined = cleaned_join(profiles, meta, measurements)
+        # The cleaned join feeds both the validity measure and the dedup;
+        # cleaning every text column is the costly step, so it runs once and
+        # the rows are checkpointed to the shared checkpoint folder.
+        checkpoint_root(profiles.sparkSession)
+        joined = cleaned_join(profiles, meta, measurements).checkpoint(eager=True)
         self.validity = column_validity(joined)
         measured = self.validity.collect()
         if not measured or measured[0]["total"] == 0:
             raise ValueError("the training join returned no rows")
         self.dropped = [r["column_name"] for r in measured if r["valid_pct"] < min_valid_pct]
         kept = joined.select(*[_q(c) for c in joined.columns if c not in self.dropped])
-        # The deduplicated rows feed both the category fit and the export:
-        # checkpoint them to the shared checkpoint folder so they are
-        # computed once and the plan below starts from stored rows.
-        checkpoint_root(kept.sparkSession)
+        # The deduplicated rows feed both the category fit and the export.
         self.rows = keep_latest_observation(kept).checkpoint(eager=True)
         wanted = categories if categories is not None else CATEGORY_COLUMNS
         self.encoded = [c for c in wanted if c in self.rows.columns]
