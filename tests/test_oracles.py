@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from conftest import data_dir
 
 from oracle import duckdb_rows, normalized, spark_rows
 from thalassa.plans import archive, explore, tables, training
@@ -25,14 +28,27 @@ CASES = {
     "join_profile_meta": (training.join_profile_meta_job, training.JOIN_PROFILE_META_SQL),
     "join_measurements": (training.join_measurements_job, training.JOIN_MEASUREMENTS_SQL),
     "training_view": (training.training_view_job, training.TRAINING_VIEW_SQL),
+    "keep_latest": (tables.keep_latest_job, tables.KEEP_LATEST_SQL),
+    "time_features": (tables.time_features_job, tables.TIME_FEATURES_SQL),
+    "table_row_counts": (tables.table_row_counts_job, tables.TABLE_ROW_COUNTS_SQL),
+    "list_columns": (tables.list_columns_job, tables.LIST_COLUMNS_SQL),
+    "null_like_counts": (tables.null_like_counts_job, tables.NULL_LIKE_COUNTS_SQL),
+    "clean_text": (tables.clean_text_job, tables.CLEAN_TEXT_SQL),
 }
 
 
+DATA_SETS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_duckdb(spark, sf001, name):
+def test_matches_duckdb(spark, name, data_set):
+    folder = data_dir(data_set)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {data_set} data set")
     job, sql = CASES[name]
-    got_cols, got = spark_rows(job(spark, sf001))
-    want_cols, want = duckdb_rows(sf001, sql)
+    got_cols, got = spark_rows(job(spark, folder))
+    want_cols, want = duckdb_rows(folder, sql)
     assert got_cols == want_cols
     assert len(got) == len(want)
     assert normalized(got) == normalized(want)

@@ -466,3 +466,87 @@ FROM profiles
 ORDER BY row_num
 LIMIT 50
 """
+
+KEEP_LATEST_SQL = """
+SELECT platform_number, cycle_number, direction, data_mode, juld, latitude, longitude, date_update,
+       sampling_scheme_summary, data_centre, station_parameters, positioning_system
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY platform_number, cycle_number
+      ORDER BY date_update DESC NULLS LAST, CASE WHEN isnan(juld) THEN NULL ELSE juld END DESC NULLS LAST,
+               direction ASC NULLS LAST, data_mode ASC NULLS LAST, latitude ASC NULLS LAST,
+               longitude ASC NULLS LAST, sampling_scheme_summary ASC NULLS LAST, data_centre ASC NULLS LAST,
+               station_parameters ASC NULLS LAST, positioning_system ASC NULLS LAST) AS rn
+  FROM profiles)
+WHERE rn = 1
+"""
+
+TIME_FEATURES_SQL = """
+WITH t AS (
+  SELECT platform_number, cycle_number,
+         CASE WHEN juld IS NULL OR isnan(juld) OR isinf(juld) THEN NULL
+              ELSE make_timestamp(CAST(round(juld * 86400000000.0) AS BIGINT) - 631152000000000) END AS observed_at
+  FROM profiles)
+SELECT platform_number, cycle_number, observed_at, CAST(month(observed_at) AS INTEGER) AS month,
+       CAST(dayofyear(observed_at) AS INTEGER) AS day_of_year
+FROM t
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT t.table_name, t.row_count,
+       CAST((SELECT count(*) FROM information_schema.columns c WHERE c.table_name = t.table_name) AS INTEGER)
+         AS column_count
+FROM (
+  SELECT 'meta' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM meta
+  UNION ALL SELECT 'profiles', count(*) FROM profiles
+  UNION ALL SELECT 'sprof', count(*) FROM sprof
+  UNION ALL SELECT 'tech', count(*) FROM tech
+  UNION ALL SELECT 'measurements', count(*) FROM measurements
+  UNION ALL SELECT 'rtraj', count(*) FROM rtraj
+  UNION ALL SELECT 'processedfiles', count(*) FROM processedfiles
+) t
+"""
+
+LIST_COLUMNS_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+                      WHEN 'DOUBLE' THEN 'double' ELSE 'timestamp' END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('meta', 'profiles', 'sprof', 'tech', 'measurements', 'rtraj', 'processedfiles')
+"""
+
+# Trimming in the SQL below uses the characters Python's str.strip() removes
+# (ASCII whitespace, the information separators, the Unicode spaces).
+_WS_SQL = ("chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)"
+           "||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)"
+           "||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)")
+
+
+def _null_like_sql(table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        s = f"trim({c}, {_WS_SQL})"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+            f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
+            f"CAST(count(*) FILTER (WHERE {s} IN ('', '0', '0.0', 'n/a', 'N/A', 'none', 'None', 'NONE', 'nan', "
+            f"'NaN', 'NAN')) AS BIGINT) AS strict, "
+            f"CAST(count(*) FILTER (WHERE lower({s}) IN ('', '0', '0.0', 'n/a', 'none', 'nan', 'not specified')) "
+            f"AS BIGINT) AS loose FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_LIKE_COUNTS_SQL = (
+    _null_like_sql("profiles", ["platform_number", "direction", "data_mode", "date_update", "sampling_scheme_summary",
+                                "data_centre", "station_parameters", "positioning_system"])
+    + "\nUNION ALL\n"
+    + _null_like_sql("meta", ["platform_number", "platform_type", "project_name", "pi_name", "date_update",
+                              "calibration_equation_type", "wmo_inst_type", "launch_date", "float_serial_no",
+                              "deployment_notes"]))
+
+CLEAN_TEXT_SQL = """
+SELECT {cols}
+FROM profiles
+""".format(cols=", ".join(
+    f"trim(trim({c}, {_WS_SQL}), chr(0)) AS {c}" if c not in ("cycle_number", "juld", "latitude", "longitude") else c
+    for c in ["platform_number", "cycle_number", "direction", "data_mode", "juld", "latitude", "longitude",
+              "date_update", "sampling_scheme_summary", "data_centre", "station_parameters", "positioning_system"]))
