@@ -255,9 +255,24 @@ def drop_sparse_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sparse_columns(column_validity(cleaned_join(*_inputs(spark, data_dir))))
 
 
+def sparse_column_names(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None,
+                        min_valid_pct: float = 1.0) -> list[str]:
+    """Names of the text columns the export prunes (a bounded collect)."""
+    validity = column_validity(cleaned_join(profiles, meta, measurements))
+    return [r["column_name"] for r in sparse_columns(validity, min_valid_pct).collect()]
+
+
+def one_hot_categories(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
+    """Category values of the training rows per encoded column, with their
+    indicator column names and row counts (a ``nan`` row stands for NULL)."""
+    dropped = set(sparse_column_names(profiles, meta, measurements))
+    rows = training_rows(profiles, meta, measurements)
+    return one_hot_report(rows, [c for c in CATEGORY_COLUMNS if c in rows.columns and c not in dropped])
+
+
 def one_hot_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category values the export encodes, with their indicator columns."""
-    return TrainingTable(*_inputs(spark, data_dir)).report()
+    return one_hot_categories(*_inputs(spark, data_dir))
 
 
 def one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
