@@ -58,9 +58,19 @@ def strip_nul(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(NUL))
 
 
+# One-byte values that clean to the empty string: ASCII whitespace and NUL.
+_ONE_BYTE_BLANKS = [ch for ch in WHITESPACE if ord(ch) < 128] + [NUL]
+
+
 def clean_text(c: Column | str) -> Column:
-    """Strip whitespace, then NULs, once each: ``'A\\0 '`` gives ``'A'``."""
-    return strip_nul(strip_whitespace(c))
+    """Strip whitespace, then NULs, once each: ``'A\\0 '`` gives ``'A'``.
+
+    One-byte values (flags, modes, directions - most of the level data) take
+    a shortcut: they are either blank, giving ``''``, or already clean.
+    """
+    c = _col(c)
+    one_byte = F.when(c.isin(_ONE_BYTE_BLANKS), F.lit("")).otherwise(c)
+    return F.when(F.octet_length(c) == 1, one_byte).otherwise(strip_nul(strip_whitespace(c)))
 
 
 def drop_invalid_utf8(c: Column) -> Column:

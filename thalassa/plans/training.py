@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thalassa.functions.text import decode_hex_text
+from thalassa.functions.text import decode_hex_text, null_like_loose
 from thalassa.operators.dedup import keep_latest_observation
-from thalassa.operators.quality import column_validity, sparse_columns
+from thalassa.operators.quality import sparse_columns
 from thalassa.operators.reshape import (CATEGORY_COLUMNS, fit_categories, one_hot, one_hot_report,
                                         unique_names)
 from thalassa.session import checkpoint_root, new_output_path, use_utc
@@ -98,32 +98,86 @@ def clean_strings(df: DataFrame) -> DataFrame:
     ])
 
 
-def cleaned_join(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
+VALID_PREFIX = "__valid_"
+
+
+def cleaned_join(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None,
+                 with_validity: bool = False) -> DataFrame:
     """:func:`join_measurements` with every text value hex-decoded and cleaned.
 
     Cleaning is per value, so each table is cleaned before the join, where
     its rows are not yet repeated once per level; the joins still match on
-    the raw platform text, exactly as the uncleaned join does.
+    the raw platform text, exactly as the uncleaned join does.  With
+    ``with_validity`` each text column ``c`` also gets a boolean
+    ``__valid_c`` (not NULL and not loosely null-like), likewise computed
+    before the join.
     """
     names = joined_names(profiles, meta, measurements)
-
-    def prepared(df: DataFrame, alias: str) -> DataFrame:
-        return df.select(*[(decode_hex_text(_q(f.name)) if isinstance(f.dataType, T.StringType) else _q(f.name)).alias(f.name)
-                        for f in df.schema.fields], F.col("platform_number").alias("__key")).alias(alias)
-
-    p, m = prepared(profiles, "p"), prepared(meta, "m")
+    unique = {(t, c): u for t, c, u in names}
+
+    def prepared(df: DataFrame, table: str, alias: str) -> DataFrame:
+        cols, flags = [], []
+        for f in df.schema.fields:
+            if isinstance(f.dataType, T.StringType):
+                cleaned = decode_hex_text(_q(f.name))
+                cols.append(cleaned.alias(f.name))
+                if with_validity and (table, f.name) in unique:
+                    flags.append((cleaned.isNotNull() & ~null_like_loose(cleaned))
+                                 .alias(VALID_PREFIX + unique[(table, f.name)]))
+            else:
+                cols.append(_q(f.name))
+        return df.select(*cols, *flags, F.col("platform_number").alias("__key")).alias(alias)
+
+    def flag_cols(alias: str, table: str) -> list[Column]:
+        if not with_validity:
+            return []
+        return [F.col(f"{alias}.`{VALID_PREFIX}{u}`") for t, c, u in names
+                if t == table and isinstance(_field_type(profiles, meta, measurements, t, c), T.StringType)]
+
+    p, m = prepared(profiles, "profiles", "p"), prepared(meta, "meta", "m")
     cols = [F.col(f"p.`{c}`").alias(u) if t == "profiles" else F.col(f"m.`{c}`").alias(u)
             for t, c, u in names if t != "measurements"]
-    base = p.join(m, F.col("p.__key") == F.col("m.__key"), "left").select(*cols, F.col("p.__key").alias("__key"))
+    base = p.join(m, F.col("p.__key") == F.col("m.__key"), "left").select(
+        *cols, *flag_cols("p", "profiles"), *flag_cols("m", "meta"), F.col("p.__key").alias("__key"))
+    base_flags = [c for c in base.columns if c.startswith(VALID_PREFIX)]
     if measurements is None:
         return base.drop("__key")
-    b, ms = base.alias("b"), prepared(measurements, "ms")
+    b, ms = base.alias("b"), prepared(measurements, "measurements", "ms")
     cond = (F.col("b.__key") == F.col("ms.__key")) & (F.col("b.cycle_number") == F.col("ms.cycle_number"))
     out = [F.col(f"b.`{u}`").alias(u) for t, _, u in names if t != "measurements"]
     out += [F.col(f"ms.`{c}`").alias(u) for t, c, u in names if t == "measurements"]
+    out += [F.col(f"b.`{c}`") for c in base_flags] + flag_cols("ms", "measurements")
     return b.join(ms, cond, "left").select(*out)
 
 
+def _field_type(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None, table: str, column: str):
+    df = {"profiles": profiles, "meta": meta, "measurements": measurements}[table]
+    return df.schema[column].dataType
+
+
+def validity_from_flags(joined: DataFrame) -> DataFrame:
+    """:func:`column_validity` of a join carrying ``__valid_*`` flags: a
+    count of precomputed booleans, with no text work over the joined rows.
+    Rows a left join filled with NULLs count as not valid."""
+    names = [c for c in joined.columns if not c.startswith(VALID_PREFIX)
+             and isinstance(joined.schema[c].dataType, T.StringType)]
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    aggs += [F.count_if(F.coalesce(F.col(f"`{VALID_PREFIX}{c}`"), F.lit(False))).alias(f"v{i}")
+             for i, c in enumerate(names)]
+    one = joined.agg(*aggs)
+    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"v{i}").alias("v"))
+                                for i, c in enumerate(names)])).alias("e")
+    total = F.col("__n").cast("bigint")
+    valid = F.col("e.v").cast("bigint")
+    return one.select(F.col("__n"), stack).select(
+        F.col("e.name").alias("column_name"), valid.alias("valid_count"), total.alias("total"),
+        F.when(total > 0, F.lit(100.0) * valid / total).otherwise(F.lit(0.0)).alias("valid_pct"))
+
+
+def without_flags(df: DataFrame) -> DataFrame:
+    return df.select(*[_q(c) for c in df.columns if not c.startswith(VALID_PREFIX)])
+
+
 def training_rows(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
     """Model-ready rows before encoding: one latest observation per float,
     cycle and level, over the cleaned join."""
@@ -172,8 +226,9 @@ class TrainingTable:
         # cleaning every text column is the costly step, so it runs once and
         # the rows are checkpointed to the shared checkpoint folder.
         checkpoint_root(profiles.sparkSession)
-        joined = cleaned_join(profiles, meta, measurements).checkpoint(eager=True)
-        self.validity = column_validity(joined)
+        flagged = cleaned_join(profiles, meta, measurements, with_validity=True).checkpoint(eager=True)
+        self.validity = validity_from_flags(flagged)
+        joined = without_flags(flagged)
         measured = self.validity.collect()
         if not measured or measured[0]["total"] == 0:
             raise ValueError("the training join returned no rows")
@@ -245,20 +300,24 @@ def training_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(*_inputs(spark, data_dir))
 
 
+def training_validity(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
+    return validity_from_flags(cleaned_join(profiles, meta, measurements, with_validity=True))
+
+
 def column_validity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meaningful-value share of each text column of the cleaned join."""
-    return column_validity(cleaned_join(*_inputs(spark, data_dir)))
+    return training_validity(*_inputs(spark, data_dir))
 
 
 def drop_sparse_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text columns the export prunes for having under 1% meaningful values."""
-    return sparse_columns(column_validity(cleaned_join(*_inputs(spark, data_dir))))
+    return sparse_columns(training_validity(*_inputs(spark, data_dir)))
 
 
 def sparse_column_names(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None,
                         min_valid_pct: float = 1.0) -> list[str]:
     """Names of the text columns the export prunes (a bounded collect)."""
-    validity = column_validity(cleaned_join(profiles, meta, measurements))
+    validity = training_validity(profiles, meta, measurements)
     return [r["column_name"] for r in sparse_columns(validity, min_valid_pct).collect()]
 
 
