@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,13 +217,15 @@ class ArchiveLoad:
     def write_all(self) -> dict[str, str]:
         """Write every table to a new snapshot folder, errors beside them, and
         the ledger last; returns the written paths."""
-        paths = {}
-        for kind, name in HEADER_TABLE.items():
-            paths[name] = self._write(self.headers(kind), name)
-        paths["measurements"] = self._write(self.measurements(), "measurements")
-        paths["rtraj"] = self._write(self.rtraj(), "rtraj")
-        paths["errors"] = self._write(self.errors(), "errors")
-        paths["status"] = self._write(self.statuses(), "_status")
+        self.fitted()
+        outputs = {name: (lambda k=kind: self.headers(k)) for kind, name in HEADER_TABLE.items()}
+        outputs.update({"measurements": self.measurements, "rtraj": self.rtraj, "errors": self.errors,
+                        "_status": self.statuses})
+        # The table writes are independent Spark jobs; submitting them
+        # together keeps the cluster busy while small tables finish.
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            written = dict(zip(outputs, pool.map(lambda n: self._write(outputs[n](), n), outputs)))
+        paths = {("status" if n == "_status" else n): p for n, p in written.items()}
         paths["processedfiles"] = self._write(self.ledger_after(), "processedfiles")
         return paths
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -312,35 +314,35 @@ def cascade_delete_job(spark: SparkSession, data_dir: str, platform_type: str =
     return spark.read.parquet(stored)
 
 
-def optimize_table(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
-    """The cleaned copy of one keyed table and its empty non-key columns."""
+def optimize_table(df: DataFrame, name: str, out_path: str) -> tuple[str, list[str], int, int]:
+    """Write the cleaned copy of one keyed table to ``out_path``.
+
+    One aggregation pass finds the empty non-key columns and counts the
+    rows; the copy keeps the latest version per key without those columns;
+    the stale count is the rows the copy left out, read from the written
+    files' footers.  Returns (table, empty columns, stale rows, rows after).
+    """
     keys = cat.KEYS[name]
-    empty = sorted(q.empty_columns(df, exclude=keys))
+    flags = q.emptiness_flags(df).first()
+    total = int(flags["__n"])
+    empty = sorted(c for i, c in enumerate(df.columns) if total > 0 and flags[f"c{i}"] and c not in keys)
     latest = df
     if cat.VERSION_COLUMN.get(name) and cat.VERSION_COLUMN[name] in df.columns:
         latest = keep_latest(df, keys, version=cat.VERSION_COLUMN[name], observed="juld")
-    return latest.select(*[_q(c) for c in df.columns if c not in empty]), empty
+    latest.select(*[_q(c) for c in df.columns if c not in empty]).write.mode("overwrite").parquet(out_path)
+    after = df.sparkSession.read.parquet(out_path).count()
+    return name, empty, total - after, after
 
 
 def optimize_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Report empty columns and stale rows of each keyed table and write its
     cleaned copy (empty non-key columns dropped, latest version per key)
-    under ``out_dir``; the input tables are not touched."""
+    under ``out_dir``; the input tables are not touched.  The tables are
+    processed concurrently, as independent Spark jobs."""
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name in cat.KEYED_TABLES:
-        if name not in tables:
-            continue
-        df = tables[name]
-        cleaned, empty = optimize_table(df, name)
-        path = f"{out_dir}/{name}"
-        cleaned.write.mode("overwrite").parquet(path)
-        total = df.count()
-        if cat.VERSION_COLUMN.get(name):
-            stale = stale_rows(df, cat.KEYS[name]).first()["stale_rows"]
-        else:
-            stale = 0
-        rows.append((name, empty, int(stale), int(total - stale)))
+    names = [n for n in cat.KEYED_TABLES if n in tables]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        rows = list(pool.map(lambda n: optimize_table(tables[n], n, f"{out_dir}/{n}"), names))
     return spark.createDataFrame(rows, "table_name string, empty_columns array<string>, stale_rows bigint, rows_after bigint")
 
 
