@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from thalassa.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_position
 from thalassa.functions.time import juld_to_timestamp, month_start
 from thalassa.operators.dedup import keep_latest
-from thalassa.session import use_utc
+from thalassa.session import checkpoint_root, use_utc
 from thalassa.sources import catalog as cat
 
 CELL_DEGREES = 1.0
@@ -111,7 +111,10 @@ def nearest_floats(requests: DataFrame, profiles: DataFrame, start_km: float = 5
     covers everything.  Rounds are driver-side only over open request ids.
     """
     spark = requests.sparkSession
-    pos = profile_positions(profiles).select("platform_number", "latitude", "longitude", "cell").distinct()
+    # The distinct positions are read by every round: compute them once.
+    checkpoint_root(spark)
+    pos = profile_positions(profiles).select("platform_number", "latitude", "longitude", "cell").distinct() \
+        .checkpoint(eager=True)
     open_req = requests.select("request_id", "latitude", "longitude", "k")
     results = []
     radius = start_km
@@ -125,15 +128,20 @@ def nearest_floats(requests: DataFrame, profiles: DataFrame, start_km: float = 5
                 .where(F.col("d") <= F.col("radius_km"))
                 .groupBy("request_id", "k", "platform_number").agg(F.min("d").alias("distance_km")))
         w = Window.partitionBy("request_id").orderBy(F.col("distance_km").asc(), F.col("platform_number").asc())
-        ranked = dist.withColumn("rank", F.row_number().over(w))
-        found = ranked.groupBy("request_id", "k").agg(F.count(F.lit(1)).alias("n"))
+        # Each round keeps only its k best floats per request, with the number
+        # of floats it found, and is checkpointed so the stop test and the
+        # final union read those rows rather than recomputing the join.
+        ranked = (dist.withColumn("rank", F.row_number().over(w))
+                  .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("request_id")))
+                  .where(F.col("rank") <= F.col("k")).checkpoint(eager=True))
+        found = ranked.select("request_id", "k", "n").distinct()
         done_ids = found.where((F.col("n") >= F.col("k")) | F.lit(last)).select("request_id")
         if last:
             done_ids = open_req.select("request_id")
         done = [r["request_id"] for r in done_ids.collect()]
         if done:
             ids = spark.createDataFrame([(i,) for i in done], "request_id bigint")
-            results.append(ranked.join(F.broadcast(ids), "request_id").where(F.col("rank") <= F.col("k")).select(
+            results.append(ranked.join(F.broadcast(ids), "request_id").select(
                 "request_id", F.col("rank").cast("int").alias("rank"), "platform_number", "distance_km"))
             open_req = open_req.join(F.broadcast(ids), "request_id", "left_anti")
         if last or not open_req.take(1):
