@@ -33,8 +33,10 @@ def _present(c: Column) -> Column:
 
 def cell_of(lat: Column, lon: Column, size: float = CELL_DEGREES) -> Column:
     """Grid cell of a position as a struct (row, column)."""
+    n_lat = int(round(180.0 / size))
     n_lon = int(round(360.0 / size))
-    row = F.floor((lat + F.lit(90.0)) / F.lit(size)).cast("int")
+    # Latitude 90 belongs to the last row of cells.
+    row = F.least(F.floor((lat + F.lit(90.0)) / F.lit(size)).cast("int"), F.lit(n_lat - 1))
     col = F.pmod(F.floor((lon + F.lit(180.0)) / F.lit(size)).cast("int"), F.lit(n_lon))
     return F.struct(row.alias("r"), col.alias("c"))
 
