@@ -22,7 +22,7 @@ copy, which also cuts the lineage back to the raw bytes.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -235,7 +235,7 @@ class ArchiveLoad:
         return path
 
 
-def move_files(spark: SparkSession, paths: Sequence[str], processed_root: str) -> int:
+def move_files(spark: SparkSession, paths: Iterable[str], processed_root: str) -> int:
     """Move archive files into ``<processed_root>/processed_<kind>_files``.
 
     Only paths that exist are moved (a stored listing names no real files);
@@ -258,6 +258,27 @@ def move_files(spark: SparkSession, paths: Sequence[str], processed_root: str) -
     return moved
 
 
+def load_archive_folder(spark: SparkSession, archive_root: str, tables_dir: str, out_dir: str,
+                        processed_root: str | None = None) -> dict[str, str]:
+    """Load a real archive folder: list it with the ``binaryFile`` source,
+    merge the unseen files into the tables of ``tables_dir``, write the new
+    tables, errors and ledger under ``out_dir``, then move the loaded and
+    skipped files under ``processed_root`` (failed files stay for a retry).
+
+    The paths to move stream to the driver a partition at a time; each move
+    is one file-system rename.
+    """
+    use_utc(spark)
+    tables = cat.dataset_tables(spark, tables_dir, LOAD_TABLES)
+    ledger = cat.read_table(spark, tables_dir, "processedfiles")
+    load = ArchiveLoad(spark, ar.read_archive(spark, archive_root), ledger, tables, out_dir)
+    paths = load.write_all()
+    if processed_root:
+        done = spark.read.parquet(paths["status"]).where(F.col("status").isin("loaded", "skipped")).select("path")
+        move_files(spark, (r["path"] for r in done.toLocalIterator()), processed_root)
+    return paths
+
+
 # ------------------------------------------------------------------ jobs
 
 LOAD_TABLES = ["meta", "profiles", "sprof", "tech", "measurements", "rtraj"]
