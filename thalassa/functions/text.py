@@ -65,12 +65,13 @@ _ONE_BYTE_BLANKS = [ch for ch in WHITESPACE if ord(ch) < 128] + [NUL]
 def clean_text(c: Column | str) -> Column:
     """Strip whitespace, then NULs, once each: ``'A\\0 '`` gives ``'A'``.
 
-    One-byte values (flags, modes, directions - most of the level data) take
-    a shortcut: they are either blank, giving ``''``, or already clean.
+    Values of at most one byte (flags, modes, directions - most of the level
+    data) take a shortcut: they are either blank, giving ``''``, or already
+    clean.
     """
     c = _col(c)
     one_byte = F.when(c.isin(_ONE_BYTE_BLANKS), F.lit("")).otherwise(c)
-    return F.when(F.octet_length(c) == 1, one_byte).otherwise(strip_nul(strip_whitespace(c)))
+    return F.when(F.octet_length(c) <= 1, one_byte).otherwise(strip_nul(strip_whitespace(c)))
 
 
 def drop_invalid_utf8(c: Column) -> Column:
@@ -96,16 +97,25 @@ def decode_hex_text(c: Column | str) -> Column:
     return clean_text(F.when(is_hex, decoded).otherwise(c))
 
 
+# Values of at most one byte that are null-like under either rule: the empty
+# string, ASCII whitespace (it strips to '') and '0'.
+_ONE_BYTE_NULL_LIKE = [""] + [ch for ch in WHITESPACE if ord(ch) < 128] + ["0"]
+
+
+def _one_byte_or(text: Column, full: Column) -> Column:
+    return F.when(F.octet_length(text) <= 1, text.isin(_ONE_BYTE_NULL_LIKE)).otherwise(full)
+
+
 def null_like_strict(c: Column | str) -> Column:
     """Non-NULL value whose stripped text is a strict null-like token."""
-    s = strip_whitespace(_col(c).cast("string"))
-    return s.isin(NULL_LIKE_STRICT)
+    text = _col(c).cast("string")
+    return _one_byte_or(text, strip_whitespace(text).isin(NULL_LIKE_STRICT))
 
 
 def null_like_loose(c: Column | str) -> Column:
     """Non-NULL value whose stripped, lower-cased text is a loose null-like token."""
-    s = F.lower(strip_whitespace(_col(c).cast("string")))
-    return s.isin(NULL_LIKE_LOOSE)
+    text = _col(c).cast("string")
+    return _one_byte_or(text, F.lower(strip_whitespace(text)).isin(NULL_LIKE_LOOSE))
 
 
 def sampling_summary(c: Column | str) -> Column:

@@ -82,7 +82,8 @@ def join_measurements(profiles: DataFrame, meta: DataFrame, measurements: DataFr
     if measurements is None:
         return base
     base_cols = [u for t, _, u in names if t != "measurements"]
-    b, ms = base.alias("b"), measurements.alias("ms")
+    # Never broadcast the level table (see cleaned_join).
+    b, ms = base.alias("b"), measurements.hint("merge").alias("ms")
     cond = (F.col("b.platform_number") == F.col("ms.platform_number")) & (
         F.col("b.cycle_number") == F.col("ms.cycle_number"))
     cols = [F.col(f"b.`{u}`").alias(u) for u in base_cols]
@@ -142,7 +143,9 @@ def cleaned_join(profiles: DataFrame, meta: DataFrame, measurements: DataFrame |
     base_flags = [c for c in base.columns if c.startswith(VALID_PREFIX)]
     if measurements is None:
         return base.drop("__key")
-    b, ms = base.alias("b"), prepared(measurements, "measurements", "ms")
+    # The level table is the largest input and the build side of a left
+    # join: it is never broadcast; both sides shuffle on (platform, cycle).
+    b, ms = base.alias("b"), prepared(measurements.hint("merge"), "measurements", "ms")
     cond = (F.col("b.__key") == F.col("ms.__key")) & (F.col("b.cycle_number") == F.col("ms.cycle_number"))
     out = [F.col(f"b.`{u}`").alias(u) for t, _, u in names if t != "measurements"]
     out += [F.col(f"ms.`{c}`").alias(u) for t, c, u in names if t == "measurements"]
