@@ -192,7 +192,8 @@ def training_rows(profiles: DataFrame, meta: DataFrame, measurements: DataFrame
 def training_view(profiles: DataFrame, meta: DataFrame, measurements: DataFrame) -> DataFrame:
     """Profiles with float metadata and levels (inner joins), renamed target
     and features, complete positions and readings only; text as stored."""
-    p, m, ms = profiles.alias("p"), meta.alias("m"), measurements.alias("ms")
+    # The level table is never broadcast: it is the largest input.
+    p, m, ms = profiles.alias("p"), meta.alias("m"), measurements.hint("merge").alias("ms")
 
     def present(c: str) -> Column:
         return F.col(c).isNotNull() & ~F.isnan(F.col(c))
