@@ -106,3 +106,29 @@ def collapse_levels(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     aggs = [F.max(nan_to_null(_q(f.name), f.dataType)).alias(f.name)
             for f in table.schema.fields if f.name not in keys]
     return table.groupBy(*[_q(k) for k in keys]).agg(*aggs).select(*[_q(c) for c in table.columns])
+
+
+def merge_onto_collapsed(table: DataFrame, updates: DataFrame, keys: Sequence[str],
+                         columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """:func:`merge` onto :func:`collapse_levels` of ``table`` in a single
+    aggregation: per key and column, the last update whose file has the
+    column wins; with no such update, the greatest non-NULL, non-NaN value
+    of the existing rows stays.  One shuffle of the table instead of two.
+    """
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & _q(k).isNotNull()
+    base = conform(table, columns).select(
+        "*", F.array().cast("array<string>").alias(PRESENT),
+        F.lit(None).cast(updates.schema[ORDER].dataType).alias(ORDER), F.lit(False).alias("__upd"))
+    rows = base.unionByName(updates.where(not_null).withColumn("__upd", F.lit(True)))
+    aggs = []
+    for c, t in columns:
+        if c in keys:
+            continue
+        carried = F.col("__upd") & F.array_contains(F.col(PRESENT), F.lit(c))
+        latest = F.max_by(_q(c), F.when(carried, F.col(ORDER)))
+        kept = F.max(F.when(~F.col("__upd"), nan_to_null(_q(c), base.schema[c].dataType)))
+        aggs.append(F.when(F.max(F.when(carried, F.lit(1))).isNotNull(), latest).otherwise(kept).alias(c))
+    merged = rows.groupBy(*[_q(k) for k in keys]).agg(*aggs)
+    return merged.select(*[_q(c) for c, _ in columns])

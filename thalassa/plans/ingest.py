@@ -146,8 +146,7 @@ def upsert_levels(measurements: DataFrame, decoded: DataFrame) -> DataFrame:
     columns = mg.evolved_columns(measurements.schema, rec.LEVEL_KEY_COLUMNS + [("n_levels", "bigint")]
                                  + rec.LEVEL_COLUMNS)
     rank = F.when(F.col("kind") == "sprof", LEVEL_KIND_RANK["sprof"]).otherwise(LEVEL_KIND_RANK["prof"])
-    start = mg.collapse_levels(measurements, keys)
-    return mg.merge(mg.base_rows(start, columns), mg.update_rows(levels, columns, kind_rank=rank), keys, columns)
+    return mg.merge_onto_collapsed(measurements, mg.update_rows(levels, columns, kind_rank=rank), keys, columns)
 
 
 def trajectory_rows(decoded: DataFrame, rtraj: DataFrame) -> tuple[DataFrame, list[tuple[str, str]]]:
