@@ -52,3 +52,20 @@ def test_matches_duckdb(spark, name, data_set):
     assert got_cols == want_cols
     assert len(got) == len(want)
     assert normalized(got) == normalized(want)
+
+
+STRICT = {"", "0", "0.0", "n/a", "N/A", "none", "None", "NONE", "nan", "NaN", "NAN"}
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_column_emptiness_brute_force(spark, data_set):
+    import pyarrow.parquet as pq
+
+    folder = data_dir(data_set)
+    got = {(r["table_name"], r["column_name"]): r["is_empty"] for r in tables.column_emptiness_job(spark, folder).collect()}
+    for name in ["meta", "profiles", "tech", "sprof", "measurements"]:
+        t = pq.read_table(f"{folder}/{name}.parquet")
+        for col in t.column_names:
+            values = [v for v in t.column(col).to_pylist() if v is not None]
+            want = t.num_rows > 0 and all(str(v).strip() in STRICT for v in values)
+            assert got[(name, col)] == want, (name, col)
