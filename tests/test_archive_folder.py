@@ -52,3 +52,24 @@ def test_folder_load_moves_loaded_and_skipped_files(spark):
     assert {("1000001", 1), ("1000001", 2)} <= profiles
     names = {r["filename"] for r in spark.read.parquet(paths["processedfiles"]).collect()}
     assert {"R7777777_001.nc", "R7777777_002.nc"} <= names and "R7777777_003.nc" not in names
+
+
+def test_first_load_into_empty_tables(spark):
+    from thalassa.sources import catalog as cat
+
+    root = tempfile.mkdtemp(prefix="archive-")
+    prof = os.path.join(root, "incoming", "prof_files")
+    os.makedirs(prof)
+    # Made-up archive file for the test.
+    with open(os.path.join(prof, "R7777777_001.nc"), "wb") as f:
+        f.write(prof_file([1, 2], "A", True))
+    tables_dir = os.path.join(root, "tables")
+    assert sorted(cat.create_tables(spark, tables_dir)) == sorted(cat.BASE_SCHEMAS)
+    assert cat.create_tables(spark, tables_dir) == []
+    paths = ingest.load_archive_folder(spark, os.path.join(root, "incoming"), tables_dir, os.path.join(root, "out"))
+    profiles = spark.read.parquet(paths["profiles"])
+    assert profiles.columns[:2] == ["platform_number", "cycle_number"]
+    assert {"direction", "data_centre", "format_version"} <= set(profiles.columns)
+    assert profiles.count() == 2
+    assert spark.read.parquet(paths["measurements"]).count() == 4
+    assert [r["filename"] for r in spark.read.parquet(paths["processedfiles"]).collect()] == ["R7777777_001.nc"]

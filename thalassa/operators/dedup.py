@@ -42,6 +42,9 @@ def _tiebreak(df: DataFrame, used: Sequence[str]) -> list[Column]:
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key group under ``order``; NULL keys form groups."""
+    # A table of key columns only has nothing else to order by; its rows of
+    # one key are identical.
+    order = list(order) or [F.col(f"`{k}`") for k in keys]
     w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*order)
     rn = "__rn"
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
@@ -51,7 +54,7 @@ def latest_version_order(df: DataFrame, keys: Sequence[str], version: str = "dat
                          observed: str | None = "juld") -> list[Column]:
     """Greatest version text first (NULL last), then greatest ``observed``
     (NULL and NaN last), then the remaining columns ascending, NULLs last."""
-    order = [F.col(version).desc_nulls_last()]
+    order = [F.col(version).desc_nulls_last()] if version in df.columns else []
     used = list(keys) + [version]
     if observed and observed in df.columns:
         dtype = df.schema[observed].dataType

@@ -97,6 +97,8 @@ def merge(base: DataFrame, updates: DataFrame, keys: Sequence[str], columns: Seq
         F.max_by(_q(c), F.when(F.array_contains(F.col(PRESENT), F.lit(c)), F.col(ORDER))).alias(c)
         for c, _ in columns if c not in keys
     ]
+    if not aggs:
+        return rows.select(*[_q(k) for k in keys]).distinct()
     merged = rows.groupBy(*[_q(k) for k in keys]).agg(*aggs)
     return merged.select(*[_q(c) for c, _ in columns])
 

@@ -268,8 +268,8 @@ def load_archive_folder(spark: SparkSession, archive_root: str, tables_dir: str,
     is one file-system rename.
     """
     use_utc(spark)
-    tables = cat.dataset_tables(spark, tables_dir, LOAD_TABLES)
-    ledger = cat.read_table(spark, tables_dir, "processedfiles")
+    tables = {t: cat.table_or_empty(spark, tables_dir, t) for t in LOAD_TABLES}
+    ledger = cat.table_or_empty(spark, tables_dir, "processedfiles")
     load = ArchiveLoad(spark, ar.read_archive(spark, archive_root), ledger, tables, out_dir)
     paths = load.write_all()
     if processed_root:
@@ -285,9 +285,9 @@ LOAD_TABLES = ["meta", "profiles", "sprof", "tech", "measurements", "rtraj"]
 
 def _load(spark: SparkSession, data_dir: str, name: str) -> ArchiveLoad:
     use_utc(spark)
-    tables = cat.dataset_tables(spark, data_dir, LOAD_TABLES)
+    tables = {t: cat.table_or_empty(spark, data_dir, t) for t in LOAD_TABLES}
     listing = cat.read_table(spark, data_dir, "nc_files")
-    ledger = cat.read_table(spark, data_dir, "processedfiles")
+    ledger = cat.table_or_empty(spark, data_dir, "processedfiles")
     return ArchiveLoad(spark, listing, ledger, tables, new_output_path(spark, name))
 
 

@@ -7,7 +7,6 @@ declared here once and shared by every job.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,18 @@ VERSION_COLUMN: dict[str, str | None] = {
     "measurements": None,
 }
 
+# Columns every table starts with; the rest are added as loaded files bring
+# them.  Audit timestamps are filled with the load time on insert.
+BASE_SCHEMAS: dict[str, str] = {
+    "meta": "platform_number string, last_updated timestamp",
+    "profiles": "platform_number string, cycle_number int",
+    "tech": "platform_number string, cycle_number int",
+    "sprof": "platform_number string, cycle_number int",
+    "measurements": "platform_number string, cycle_number int, n_levels bigint",
+    "rtraj": "platform_number string",
+    "processedfiles": "filename string, processed_at timestamp",
+}
+
 KEYED_TABLES = ["meta", "profiles", "tech", "sprof", "measurements"]
 LANDED_TABLES = ["meta", "profiles", "sprof", "tech", "measurements", "rtraj", "processedfiles"]
 DATASET_TABLES = LANDED_TABLES + ["nc_files", "profile_vectors", "search_points", "vector_queries"]
@@ -55,16 +66,6 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
-def register_tables(spark: SparkSession, root: str, names: Iterable[str] = DATASET_TABLES) -> list[str]:
-    """Register each present table as a temporary view under its own name."""
-    present = []
-    for name in names:
-        if table_exists(spark, root, name):
-            read_table(spark, root, name).createOrReplaceTempView(name)
-            present.append(name)
-    return present
-
-
 def simple_type(dt: T.DataType) -> str:
     return dt.simpleString()
 
@@ -96,42 +97,24 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def list_catalog(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Tables and views registered in the session catalog, by name.
-
-    Stored tables report ``BASE TABLE`` and views (temporary or permanent)
-    ``VIEW``; the Parquet-backed data set tables are registered as views over
-    their files but are stored data, so callers pass which names are stored.
-    """
-    entries = spark.catalog.listTables(database) if database else spark.catalog.listTables()
-    rows = [(t.name, t.tableType) for t in entries]
-    return spark.createDataFrame(rows, "table_name string, catalog_type string")
-
-
-def list_tables(spark: SparkSession, stored: Iterable[str], views: Iterable[str] = ()) -> DataFrame:
-    """Registered tables and views in ascending name order with their type."""
-    stored = set(stored)
-    views = set(views)
-    registered = {t.name for t in spark.catalog.listTables()}
-    rows = []
-    for name in sorted(registered):
-        if name in stored:
-            rows.append((name, "BASE TABLE"))
-        elif name in views:
-            rows.append((name, "VIEW"))
-    out = [(i, n, t) for i, (n, t) in enumerate(rows, start=1)]
-    return spark.createDataFrame(out, "position int, table_name string, table_type string")
-
-
 def dataset_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """The present tables among ``names``; a missing table is simply absent."""
     return {n: read_table(spark, root, n) for n in names if table_exists(spark, root, n)}
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme for local file access in tests and tools."""
-    return uri[5:] if uri.startswith("file:") else uri
+def table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The stored table, or an empty one with its base columns when absent."""
+    if table_exists(spark, root, name):
+        return read_table(spark, root, name)
+    return spark.createDataFrame([], BASE_SCHEMAS[name])
 
 
-def exists_local(uri: str) -> bool:
-    return os.path.exists(local_path(uri))
+def create_tables(spark: SparkSession, root: str) -> list[str]:
+    """Write each absent table of :data:`BASE_SCHEMAS` under ``root`` as an
+    empty Parquet table with its base columns; returns the names created."""
+    created = []
+    for name, schema in BASE_SCHEMAS.items():
+        if not table_exists(spark, root, name):
+            spark.createDataFrame([], schema).write.parquet(table_path(root, name))
+            created.append(name)
+    return created
