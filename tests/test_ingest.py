@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from conftest import data_dir
 

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-# Kilometres per degree of latitude on that sphere.
-KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
 
 
 def _col(c: Column | str) -> Column:

@@ -91,14 +91,6 @@ def join_measurements(profiles: DataFrame, meta: DataFrame, measurements: DataFr
     return b.join(ms, cond, "left").select(*cols)
 
 
-def clean_strings(df: DataFrame) -> DataFrame:
-    """Hex-decode and strip every string column; other columns unchanged."""
-    return df.select(*[
-        decode_hex_text(_q(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else _q(f.name)
-        for f in df.schema.fields
-    ])
-
-
 VALID_PREFIX = "__valid_"
 
 

@@ -26,8 +26,6 @@ from thalassa.session import ship_code
 from thalassa.sources import netcdf as nc
 
 KINDS = ["meta", "prof", "tech", "sprof", "rtraj"]
-# Kind order of a load, which is also the order merges apply files in.
-KIND_ORDER = {k: i for i, k in enumerate(KINDS)}
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -56,18 +54,6 @@ def scan_nc_folders(listing: DataFrame, root: str) -> DataFrame:
     )
 
 
-def candidates_with_content(listing: DataFrame, root: str) -> DataFrame:
-    pat = candidate_pattern(root)
-    return listing.where(F.col("path").rlike(pat)).select(
-        "path",
-        F.regexp_extract("path", pat, 1).alias("kind"),
-        F.regexp_extract("path", pat, 2).alias("filename"),
-        "length",
-        "modification_time",
-        "content",
-    )
-
-
 def unseen_files(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Candidates whose base name the ledger has not recorded (exact match).
 
