@@ -73,3 +73,24 @@ def test_first_load_into_empty_tables(spark):
     assert profiles.count() == 2
     assert spark.read.parquet(paths["measurements"]).count() == 4
     assert [r["filename"] for r in spark.read.parquet(paths["processedfiles"]).collect()] == ["R7777777_001.nc"]
+
+
+def test_stream_over_a_real_folder(spark):
+    from thalassa.streaming import ingest_stream as st
+
+    root = tempfile.mkdtemp(prefix="archive-")
+    prof = os.path.join(root, "incoming", "prof_files")
+    os.makedirs(prof)
+    # Made-up archive files for the test; one of them is truncated.
+    for i in range(3):
+        content = prof_file([i + 1], "A", True)
+        with open(os.path.join(prof, f"R7777777_00{i}.nc"), "wb") as f:
+            f.write(content if i else content[:-40])
+    ledger = spark.createDataFrame([], "filename string, processed_at timestamp")
+    state = st.StreamState(spark, os.path.join(root, "state"), ledger)
+    q = st.start(spark, st.archive_stream(spark, os.path.join(root, "incoming"), max_files=1), state,
+                 os.path.join(root, "checkpoint"), continuous=False)
+    q.awaitTermination()
+    status = {os.path.basename(r["path"]): r["status"] for r in state.statuses().collect()}
+    assert status == {"R7777777_000.nc": "failed", "R7777777_001.nc": "loaded", "R7777777_002.nc": "loaded"}
+    assert sorted(r["filename"] for r in state.ledger_now().collect()) == ["R7777777_001.nc", "R7777777_002.nc"]
