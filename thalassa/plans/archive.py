@@ -166,7 +166,7 @@ def flat_measurement_export_job(spark: SparkSession, data_dir: str, root: str |
     return stored
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results as DuckDB SQL
 
 SCAN_NC_FOLDERS_SQL = """
 SELECT path,

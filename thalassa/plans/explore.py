@@ -256,7 +256,7 @@ def depth_time_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return depth_time_grid(_read(spark, data_dir, "profiles"), _read(spark, data_dir, "measurements"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results as DuckDB SQL
 
 COMPARE_PARAMETERS_SQL = """
 WITH long AS (

@@ -365,7 +365,7 @@ def drop_empty_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, dropped_columns array<string>, column_count int, path string")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results as DuckDB SQL
 # Independent statements of what some of the jobs above return, over the
 # data set's tables registered as views under their own names.
 

@@ -364,7 +364,7 @@ def training_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return view
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------- the same results as DuckDB SQL
 
 JOIN_PROFILE_META_SQL = """
 SELECT p.*, m.last_updated, m.platform_type, m.project_name, m.pi_name, m.date_update AS date_update_1,
