@@ -1,9 +1,9 @@
 """Token ids of whole texts by a tokenizer file of the ``tokenizers`` library.
 
 The library spends most of its time on words it has seen before.  Here each
-task cuts texts into pieces that every tokenizer with word-wise splitting
-encodes independently - a run of white space with the word after it - and asks
-the library once for each distinct piece.  The ids are those of the whole text.
+task cuts texts into pieces that a tokenizer with word-wise splitting encodes
+independently - a word with the white space before it - and asks the library
+once for each distinct piece.  The ids are those of the whole text.
 """
 
 from __future__ import annotations
@@ -13,13 +13,16 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Unicode white space, as the tokenizers' patterns see it.
 SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+SPACES_IN_A_ROW = f"[{SPACE}]{{2}}"
 
 # Characters of text worked on at once.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 4_000_000
 # Memory for remembered pieces, which start anew beyond it, and what each
 # takes besides its characters and ids.
 MEMORY_BYTES = 96 << 20
@@ -50,16 +53,16 @@ def text_slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
 class PieceMemory:
     """Ids of pieces seen before; subclasses encode the new ones.
 
-    Ids are little-endian unsigned 32-bit integers in ``bytes``.
+    Ids are little-endian unsigned 32-bit integers in ``bytes``.  ``spaced``
+    says whether white space has ids of its own or is part of words.
     """
 
+    spaced = False
+
     def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
         self.size = 0
 
-    def pieces(self, text: str) -> list[str]:
-        return PIECE.findall(text)
-
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         raise NotImplementedError
 
@@ -67,15 +70,46 @@ class PieceMemory:
         """Ids of each text."""
         if self.size > MEMORY_BYTES:
             self.known, self.size = {}, 0
-        cut = [self.pieces(text) for text in texts]
-        new = set().union(*(set(pieces).difference(self.known) for pieces in cut))
+        column = pa.array(texts, pa.string())
+        if not self.spaced:
+            return self._encode_words(pc.replace_substring(column, "\n", " "))
+        # Cutting at single spaces is exact only where no other white space touches them.
+        plain = pc.invert(pc.match_substring_regex(column, SPACES_IN_A_ROW)).to_numpy(zero_copy_only=False)
+        words = iter(self._encode_words(column.filter(pa.array(plain))))
+        return [next(words) if is_plain else self._encode_runs(text) for is_plain, text in zip(plain, texts)]
+
+    def _lookup(self, pieces: list[str]) -> list[bytes]:
+        new = list(set(pieces).difference(self.known))
         if new:
-            ordered = list(new)
-            ids = self.encode_pieces(ordered)
-            self.known.update(zip(ordered, ids))
-            self.size += sum(map(len, ordered)) + sum(map(len, ids)) + PIECE_OVERHEAD * len(ordered)
-        known = self.known.__getitem__
-        return [b"".join(map(known, pieces)) for pieces in cut]
+            ids = self.encode_pieces(new)
+            self.known.update(zip(new, ids))
+            self.size += sum(map(len, new)) + sum(map(len, ids)) + PIECE_OVERHEAD * len(new)
+        return list(map(self.known.__getitem__, pieces))
+
+    def _encode_runs(self, text: str) -> bytes:
+        return b"".join(self._lookup(PIECE.findall(text)))
+
+    def _encode_words(self, column: pa.Array) -> list[bytes]:
+        """Texts cut at single spaces, all distinct words looked up at once."""
+        if not len(column):
+            return []
+        words = pc.split_pattern(column, " ")
+        coded = words.values.dictionary_encode()
+        word, borders = coded.indices.to_numpy().copy(), words.offsets.to_numpy()
+        pieces = coded.dictionary.to_pylist()
+        if self.spaced:  # only the first word of a text has no space before it
+            first = [pieces[i] for i in word[borders[:-1]]]
+            word[borders[:-1]] = len(pieces) + np.arange(len(first))
+            pieces = [" " + piece for piece in pieces] + first
+        ids = self._lookup(pieces)
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        data = np.frombuffer(b"".join(ids), dtype="<u4")
+        counts = sizes[word]
+        ends = np.r_[0, np.cumsum(counts)]
+        out = data[np.repeat(starts[word] - ends[:-1], counts) + np.arange(ends[-1])]
+        cuts = ends[borders].tolist()
+        return [out[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
 class LibraryEncoder(PieceMemory):
@@ -96,6 +130,8 @@ class LibraryEncoder(PieceMemory):
         added = self.tokenizer.get_added_tokens_decoder()
         self.border_id, border = next((i, t) for i, t in added.items() if t.special)
         self.border = border.content
+        one, other, both = (ids.tolist() for ids in self._ids(["a", "b", "a b"]))
+        self.spaced = both != one + other
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         parts = [pieces[i : i + JOINED_PIECES] for i in range(0, len(pieces), JOINED_PIECES)]
