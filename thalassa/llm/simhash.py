@@ -42,10 +42,9 @@ SHINGLE_WORDS = 3
 HASH_SEED = 42
 MAX_BITS = 2
 
-SEGMENTS = 16
+# Short segments leave hardly any strangers in a cell, however many documents.
+SEGMENTS = 32
 SEGMENT_BITS = 64 // SEGMENTS
-# Bits that hold one coordinate (0 to SEGMENT_BITS) in a packed cell number.
-COORDINATE_BITS = 3
 
 LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 # Shingles whose bits are counted at once.
@@ -81,19 +80,22 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _grid_cells(fingerprint: Column) -> Column:
-    """Packed numbers of the grid cells at distance 0 or 1 from a fingerprint's point."""
-    mask = (1 << SEGMENT_BITS) - 1
+def _with_cells(points: DataFrame) -> DataFrame:
+    """A row for each grid ``cell`` at distance 0 or 1 from the point of a fingerprint.
+
+    The coordinates are the digits of a cell number in base ``SEGMENT_BITS + 1``.
+    """
+    mask = F.lit((1 << SEGMENT_BITS) - 1)
     coordinates = [
-        F.bit_count(F.shiftrightunsigned(fingerprint, SEGMENT_BITS * k).bitwiseAND(F.lit(mask))).cast("long")
-        for k in range(SEGMENTS)
+        F.bit_count(F.shiftrightunsigned("fingerprint", SEGMENT_BITS * k).bitwiseAND(mask)) for k in range(SEGMENTS)
     ]
-    home = sum(F.shiftleft(c, COORDINATE_BITS * k) for k, c in enumerate(coordinates))
+    units = [F.lit((SEGMENT_BITS + 1) ** k).cast("long") for k in range(SEGMENTS)]
+    home = F.col("home")
     beside = []
-    for k, c in enumerate(coordinates):
-        step = F.lit(1 << COORDINATE_BITS * k).cast("long")
-        beside += [F.when(c < SEGMENT_BITS, home + step), F.when(c > 0, home - step)]
-    return F.array_compact(F.array(home, *beside))
+    for c, unit in zip(coordinates, units):
+        beside += [F.when(c < SEGMENT_BITS, home + unit), F.when(c > 0, home - unit)]
+    placed = points.withColumn("home", sum(c * unit for c, unit in zip(coordinates, units)))
+    return placed.withColumn("cell", F.explode(F.array(home, *beside))).where("cell is not null").drop("home")
 
 
 def _patterns(fingerprint: Column) -> Column:
@@ -109,7 +111,9 @@ def near_links(points: DataFrame) -> DataFrame:
     Links within the neighbourhood of one bit pattern all go to its smallest
     node; every one is a true link, and none that connects two groups is lost.
     """
-    cells = points.withColumn("cell", F.explode(_grid_cells(F.col("fingerprint"))))
+    # Few bytes, but each row makes many: spread them before they grow.
+    spread = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = _with_cells(points.repartition(spread))
     shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
     shared = shared.where("low != high").select("cell")
     close = cells.join(shared, "cell", "left_semi").select("node", "fingerprint").distinct()
