@@ -50,6 +50,20 @@ def test_stream_in_batches_matches_one_load_and_restart_changes_nothing(spark):
     assert _rows(spark.read.parquet(paths["measurements"])) == _rows(once.measurements())
     assert _rows(spark.read.parquet(paths["rtraj"])) == _rows(once.rtraj())
 
+    # Every chunk is folded already, so a second snapshot repeats no trajectory row.
+    again = st.compact_onto(spark, state, os.path.join(scratch, "tables"), os.path.join(scratch, "tables2"))
+    for name in ("rtraj", "measurements", "processedfiles"):
+        assert _rows(spark.read.parquet(again[name])) == _rows(spark.read.parquet(paths[name])), name
+
+
+def test_stream_job_resumes_in_its_run_folder(spark):
+    run = os.path.join(tempfile.mkdtemp(prefix="ingest-test-"), "run")
+    folder = data_dir("sf0.001")
+    first = _rows(st.ingest_archive_stream_job(spark, folder, run=run))
+    rtraj = _rows(spark.read.parquet(f"{run}/tables/rtraj"))
+    assert _rows(st.ingest_archive_stream_job(spark, folder, run=run)) == first
+    assert _rows(spark.read.parquet(f"{run}/tables/rtraj")) == rtraj
+
 
 def test_second_load_over_updated_ledger_loads_nothing(spark):
     folder = data_dir("sf0.001")

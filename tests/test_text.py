@@ -30,6 +30,9 @@ def test_decode_hex_text(spark):
     assert one(spark, tx.decode_hex_text, "\\x41 42") == "AB"
     assert one(spark, tx.decode_hex_text, "\\x41ff42") == "AB"
     assert one(spark, tx.decode_hex_text, " plain ") == "plain"
+    # Length does not matter, neither for whole hex text nor for almost hex text.
+    assert one(spark, tx.decode_hex_text, "\\x" + "41" * 100_000) == "A" * 100_000
+    assert one(spark, tx.decode_hex_text, "\\x" + "41" * 100_000 + "4") == "\\x" + "41" * 100_000 + "4"
 
 
 def test_null_like_strict_and_loose(spark):

@@ -79,7 +79,9 @@ def drop_invalid_utf8(c: Column) -> Column:
     return F.regexp_replace(F.make_valid_utf8(c.cast("string")), "\ufffd", "")
 
 
-_HEX_BODY = r"^[ \t\n\x0B\f\r]*([0-9a-fA-F]{2}[ \t\n\x0B\f\r]*)*\z"
+# What may be in hex-encoded text.  Removing it all needs no backtracking, so
+# the length of a value does not matter.
+_HEX_PAIR_OR_SPACE = r"[0-9a-fA-F]{2}|[ \t\n\x0B\f\r]"
 
 
 def decode_hex_text(c: Column | str) -> Column:
@@ -92,7 +94,7 @@ def decode_hex_text(c: Column | str) -> Column:
     """
     c = _col(c)
     body = F.replace(c, F.lit("\\x"), F.lit(""))
-    is_hex = c.startswith("\\x") & body.rlike(_HEX_BODY)
+    is_hex = c.startswith("\\x") & (F.regexp_replace(body, _HEX_PAIR_OR_SPACE, "") == "")
     decoded = drop_invalid_utf8(F.unhex(F.regexp_replace(body, r"[ \t\n\x0B\f\r]", "")))
     return clean_text(F.when(is_hex, decoded).otherwise(c))
 

@@ -362,3 +362,8 @@ def append_trajectory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rtraj with the records of unseen rtraj files appended."""
     load = _load(spark, data_dir, "append_trajectory")
     return spark.read.parquet(load._write(load.rtraj(), "rtraj"))
+
+
+def ingest_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors table that a load writes: files it could not read, and why."""
+    return spark.read.parquet(_load(spark, data_dir, "ingest").write_all()["errors"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -19,12 +20,17 @@ def use_utc(spark: SparkSession) -> None:
 def output_root(spark: SparkSession) -> str:
     """Shared folder under which jobs write their results.
 
-    ``spark.thalassa.output.dir`` wins; otherwise the session's warehouse
-    directory, which on a cluster is shared storage.
+    ``spark.thalassa.output.dir`` wins, then the shared checkpoint folder.
+    Only where neither is set is it the session's warehouse directory, which
+    may be a local folder; a warning says so.
     """
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/thalassa"
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared:
+            shared = spark.conf.get("spark.sql.warehouse.dir")
+            logging.getLogger(__name__).warning("no %s or spark.checkpoint.dir set; writing to %s", OUTPUT_DIR_KEY, shared)
+        root = shared.rstrip("/") + "/thalassa"
     return root.rstrip("/")
 
 

@@ -12,7 +12,7 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as CSV: a header row, missing values as
-    empty fields, quotes escaped by doubling.
+    empty fields, quotes escaped by doubling, blanks around values kept.
 
     ``single_file`` funnels the rows through one task to produce one part
     file; use it only for exports meant to be opened as one file.
@@ -23,4 +23,6 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path))
