@@ -27,8 +27,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """
     ids = labels.where("label is not null and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     ids = ids.select(F.col("doc_id").alias("_labelled_id"), "label")
-    rows = docs.join(F.broadcast(ids), docs["doc_id"] == ids["_labelled_id"])
-    return rows.select(docs["doc_id"], docs["text"], "label")
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("_labelled_id"))
+    return rows.select("doc_id", "text", "label")
 
 
 def fit_in_one_task(sample: DataFrame, fit: Callable[[list[str], list[Any]], Any]) -> Any:
