@@ -94,3 +94,17 @@ def test_stream_over_a_real_folder(spark):
     status = {os.path.basename(r["path"]): r["status"] for r in state.statuses().collect()}
     assert status == {"R7777777_000.nc": "failed", "R7777777_001.nc": "loaded", "R7777777_002.nc": "loaded"}
     assert sorted(r["filename"] for r in state.ledger_now().collect()) == ["R7777777_001.nc", "R7777777_002.nc"]
+
+
+def test_decoding_keeps_session_settings_and_splits_large_batches(spark):
+    from thalassa.sources import archive
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    # Made-up files: more in one partition than are decoded at once.
+    count = 2 * archive.DECODE_BATCH_FILES + 3
+    rows = [(f"/a/prof_files/{i}.nc", "prof", f"{i}.nc", prof_file([i], "A", True)) for i in range(count)]
+    files = spark.createDataFrame(rows, "path string, kind string, filename string, content binary").coalesce(1)
+    decoded = archive.decode_files(files)
+    assert sorted(r["path"] for r in decoded.where("reason is null").collect()) == sorted(r[0] for r in rows)
+    assert spark.conf.get(setting) == before

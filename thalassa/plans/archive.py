@@ -8,6 +8,8 @@ by default any folder named ``<kind>_files`` is a kind folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from thalassa.sources.catalog import read_table
 from thalassa.sources.sinks import write_csv
 
 ANY_ROOT = None
+PROFILE_KINDS = ["prof", "sprof"]
 
 
 def _pattern(root: str | None) -> str:
@@ -44,9 +47,11 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "nc_files")
 
 
-def decoded_archive(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
-    """Every candidate file decoded."""
-    return ar.decode_files(candidates(_listing(spark, data_dir), root, with_content=True))
+def decoded_archive(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT,
+                    kinds: Sequence[str] = ar.KINDS) -> DataFrame:
+    """Every candidate file of the given kinds decoded."""
+    files = candidates(_listing(spark, data_dir), root, with_content=True)
+    return ar.decode_files(files.where(F.col("kind").isin(list(kinds))))
 
 
 def scan_nc_folders_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
@@ -93,38 +98,38 @@ def quarantine_bad_files_job(spark: SparkSession, data_dir: str, root: str | Non
 
 def record_headers_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """One cleaned header row per profile record of prof and sprof files."""
-    return rec.record_headers(decoded_archive(spark, data_dir, root))
+    return rec.record_headers(decoded_archive(spark, data_dir, root, PROFILE_KINDS))
 
 
 def keep_last_in_file_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Per profile file, the last header record of each float and cycle."""
-    return keep_last_in_file(rec.record_headers(decoded_archive(spark, data_dir, root)))
+    return keep_last_in_file(rec.record_headers(decoded_archive(spark, data_dir, root, PROFILE_KINDS)))
 
 
 def sampling_summary_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Short label of each profile record's vertical sampling scheme."""
-    return rec.sampling_summaries(rec.record_headers(decoded_archive(spark, data_dir, root)))
+    return rec.sampling_summaries(rec.record_headers(decoded_archive(spark, data_dir, root, PROFILE_KINDS)))
 
 
 def file_scalars_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Header row of each meta file."""
-    return rec.file_scalars(decoded_archive(spark, data_dir, root))
+    return rec.file_scalars(decoded_archive(spark, data_dir, root, ["meta"]))
 
 
 def parse_calibration_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Named calibration coefficients of each meta file."""
-    return rec.calibration_coefficients(rec.file_scalars(decoded_archive(spark, data_dir, root)))
+    return rec.calibration_coefficients(rec.file_scalars(decoded_archive(spark, data_dir, root, ["meta"])))
 
 
 def equation_type_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Class of each meta file's calibration equation."""
-    return rec.equation_types(rec.file_scalars(decoded_archive(spark, data_dir, root)))
+    return rec.equation_types(rec.file_scalars(decoded_archive(spark, data_dir, root, ["meta"])))
 
 
 def widen_calibration_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Meta header rows with one double column per calibration coefficient,
     replacing the coefficient text; the equation text becomes its class."""
-    decoded = decoded_archive(spark, data_dir, root)
+    decoded = decoded_archive(spark, data_dir, root, ["meta"])
     keys = rec.fit_calibration_keys(decoded)
     columns = rec.META_SCALAR_COLUMNS
     rows = rec.header_rows(decoded, columns, kinds=["meta"], present_col="__present")
@@ -134,7 +139,7 @@ def widen_calibration_job(spark: SparkSession, data_dir: str, root: str | None =
 
 def explode_levels_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """One row per depth level of every profile record of prof and sprof files."""
-    levels = rec.explode_levels(decoded_archive(spark, data_dir, root))
+    levels = rec.explode_levels(decoded_archive(spark, data_dir, root, PROFILE_KINDS))
     return levels.drop("kind", "filename")
 
 
@@ -158,7 +163,7 @@ def flat_measurements(decoded: DataFrame) -> DataFrame:
 def flat_measurement_export_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Flatten prof and sprof files into measurement rows and write them as
     one CSV dataset with a header; returns the rows read back from Parquet."""
-    flat = flat_measurements(decoded_archive(spark, data_dir, root))
+    flat = flat_measurements(decoded_archive(spark, data_dir, root, PROFILE_KINDS))
     out = new_output_path(spark, "flat_measurements")
     flat.write.mode("overwrite").parquet(f"{out}/parquet")
     stored = spark.read.parquet(f"{out}/parquet")

@@ -22,7 +22,7 @@ copy, which also cuts the lineage back to the raw bytes.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -170,14 +170,14 @@ class ArchiveLoad:
 
     def __init__(self, spark: SparkSession, listing: DataFrame, ledger: DataFrame,
                  tables: dict[str, DataFrame], workdir: str, root: str | None = ANY_ROOT,
-                 processed_at: dt.datetime | None = None):
+                 processed_at: dt.datetime | None = None, kinds: Sequence[str] = ar.KINDS):
         use_utc(spark)
         self.spark = spark
         self.tables = tables
         self.ledger = ledger
         self.workdir = workdir
         self.processed_at = processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        cands = candidates(listing, root, with_content=True)
+        cands = candidates(listing, root, with_content=True).where(F.col("kind").isin(list(kinds)))
         self.seen, unseen = split_by_ledger(cands, ledger)
         self.seen = self.seen.select("path", "kind", "filename")
         # Decode once; everything else reads this copy.
@@ -282,12 +282,12 @@ def load_archive_folder(spark: SparkSession, archive_root: str, tables_dir: str,
 LOAD_TABLES = ["meta", "profiles", "sprof", "tech", "measurements", "rtraj"]
 
 
-def _load(spark: SparkSession, data_dir: str, name: str) -> ArchiveLoad:
+def _load(spark: SparkSession, data_dir: str, name: str, kinds: Sequence[str] = ar.KINDS) -> ArchiveLoad:
     use_utc(spark)
     tables = {t: cat.table_or_empty(spark, data_dir, t) for t in LOAD_TABLES}
     listing = cat.read_table(spark, data_dir, "nc_files")
     ledger = cat.table_or_empty(spark, data_dir, "processedfiles")
-    return ArchiveLoad(spark, listing, ledger, tables, new_output_path(spark, name))
+    return ArchiveLoad(spark, listing, ledger, tables, new_output_path(spark, name), kinds=kinds)
 
 
 def ingest_archive_once_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +318,7 @@ def ingest_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema of profiles after the unseen prof files are loaded."""
-    load = _load(spark, data_dir, "evolve_schema")
+    load = _load(spark, data_dir, "evolve_schema", ["prof"])
     table = load.tables["profiles"]
     existing = {f.name for f in table.schema.fields}
     cols = evolved_schema(table, load.decoded, "prof")
@@ -327,7 +327,7 @@ def evolve_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upsert_job(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    load = _load(spark, data_dir, f"upsert_{HEADER_TABLE[kind]}")
+    load = _load(spark, data_dir, f"upsert_{HEADER_TABLE[kind]}", [kind])
     path = load._write(load.headers(kind), HEADER_TABLE[kind])
     return spark.read.parquet(path)
 
@@ -354,13 +354,13 @@ def upsert_meta_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_measurements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements merged with the levels of unseen prof and sprof files."""
-    load = _load(spark, data_dir, "upsert_measurements")
+    load = _load(spark, data_dir, "upsert_measurements", list(LEVEL_KIND_RANK))
     return spark.read.parquet(load._write(load.measurements(), "measurements"))
 
 
 def append_trajectory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rtraj with the records of unseen rtraj files appended."""
-    load = _load(spark, data_dir, "append_trajectory")
+    load = _load(spark, data_dir, "append_trajectory", ["rtraj"])
     return spark.read.parquet(load._write(load.rtraj(), "rtraj"))
 
 

@@ -34,7 +34,7 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
-# Arrow batches of file contents are kept small: one batch holds whole files.
+# Decoded files handed back to Spark at once.
 DECODE_BATCH_FILES = 64
 
 
@@ -187,16 +187,10 @@ def decode_one(path: str, content: bytes) -> dict:
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        kinds = batch.column("kind").to_pylist()
-        names = batch.column("filename").to_pylist()
-        contents = batch.column("content").to_pylist()
-        rows = []
-        for p, k, n, c in zip(paths, kinds, names, contents):
-            row = decode_one(p, c)
-            row["kind"], row["filename"] = k, n
-            rows.append(row)
-        yield pa.RecordBatch.from_pylist(rows, schema=ARROW_DECODED)
+        for start in range(0, batch.num_rows, DECODE_BATCH_FILES):
+            files = batch.slice(start, DECODE_BATCH_FILES).to_pylist()
+            rows = [decode_one(f["path"], f["content"]) | {"kind": f["kind"], "filename": f["filename"]} for f in files]
+            yield pa.RecordBatch.from_pylist(rows, schema=ARROW_DECODED)
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -204,14 +198,10 @@ def decode_files(files: DataFrame) -> DataFrame:
     ``filename`` and ``content``).
 
     Each task decodes the files of its own input split, so decoding is as
-    parallel as the listing; Arrow batches hold at most ``DECODE_BATCH_FILES``
-    files so that memory per batch is bounded by file size, not batch length.
+    parallel as the listing, and a task holds no more bytes than its split.
     """
     spark = files.sparkSession
     ship_code()
-    limit = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if limit <= 0 or limit > DECODE_BATCH_FILES:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DECODE_BATCH_FILES))
     files = files.select("path", "kind", "filename", "content")
     # A listing stored as few large Parquet row groups arrives in fewer
     # splits than there are cores; spread its files before decoding.  A
