@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from thalassa.plans import model, review
@@ -63,6 +64,22 @@ def test_vector_upkeep(spark):
     assert got == {("1", 1): ("keep", 3, 2), ("1", 2): ("embed", None, 1), ("1", 3): ("embed", None, 1), ("7", 1): ("remove", None, 1)}
 
 
+def test_climatology_interpolates_each_profile_first(spark):
+    june, july = (dt.datetime(2020, month, 5) for month in (6, 7))
+    rows = [
+        # Two readings at 5 dbar count as their mean; temperature is unknown at 15.
+        ("1", 1, june, -0.5, 180.0, 5.0, 10.0, 30.0), ("1", 1, june, -0.5, 180.0, 5.0, 12.0, 30.0),
+        ("1", 1, june, -0.5, 180.0, 15.0, None, 31.0), ("1", 1, june, -0.5, 180.0, 25.0, 7.0, 31.0),
+        ("1", 2, june, -5.0, -176.0, 10.0, 20.0, None),     # same cell, a reading right at 10 dbar
+        ("2", 1, july, 3.0, 2.0, 99.0, 5.0, 33.0),          # never around a standard pressure
+        ("2", 2, None, 3.0, 2.0, 10.0, 5.0, 33.0),
+    ]
+    levels = spark.createDataFrame(rows, "platform_number string, cycle_number int, observed_at timestamp, latitude double, "
+                                         "longitude double, pres double, temp double, psal double")
+    got = [tuple(r) for r in review.climatology(levels).collect()]
+    assert got == [(-5, -180, 6, 10, 15.0, 2, 30.5, 1)]
+
+
 def test_pressure_bin_rmse_by_hand(spark):
     view = spark.createDataFrame([(10.0, 1.0), (20.0, 3.0), (150.0, 5.0)], "pressure double, target_temperature double")
     row = model.pressure_bin_rmse(view).first()

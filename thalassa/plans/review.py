@@ -20,6 +20,9 @@ FILL_VALUE = 99999.0
 ADJUSTED_MODES = ["A", "D"]
 GOOD_FLAGS = ["1", "2"]
 FLAGS = ["1", "2", "3", "4"]
+CLIMATE_VARIABLES = ["temp", "psal"]
+STANDARD_PRESSURES = [10, 100, 500, 1000]
+CELL_DEGREES = 5
 
 
 def present(value: Column) -> Column:
@@ -107,6 +110,45 @@ def trusted_levels(headers: DataFrame, measurements: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).where("place = 1").select(*LEVEL_KEY, *carried, *PARAMETERS)
 
 
+def climatology(levels: DataFrame) -> DataFrame:
+    """Mean temperature and salinity per 5-degree cell, month and standard pressure.
+
+    ``levels`` are trusted levels.  A profile's value at a standard pressure
+    lies on the line between its nearest readings above and below, which are a
+    minimum and a maximum, so that no profile is gathered into a list.
+    """
+    profile = [*PROFILE_KEY, "observed_at", "latitude", "longitude"]
+    located = levels.where("observed_at is not null and latitude is not null and longitude is not null")
+    points = located.groupBy(*profile, "pres").agg(*(F.avg(v).alias(v) for v in CLIMATE_VARIABLES))
+
+    def nearest(variable: str, pressure: int) -> list[Column]:
+        point = F.struct("pres", F.col(variable).alias("value"))
+        known = F.col(variable).isNotNull()
+        return [F.max(F.when(known & (F.col("pres") <= pressure), point)).alias(f"{variable}_{pressure}_above"),
+                F.min(F.when(known & (F.col("pres") >= pressure), point)).alias(f"{variable}_{pressure}_below")]
+
+    def value(variable: str, pressure: int) -> Column:
+        a, b = F.col(f"{variable}_{pressure}_above"), F.col(f"{variable}_{pressure}_below")
+        share = (F.lit(pressure) - a["pres"]) / (b["pres"] - a["pres"])
+        return F.when(a["pres"] == b["pres"], a["value"]).otherwise(a["value"] + share * (b["value"] - a["value"]))
+
+    pairs = [(v, p) for v in CLIMATE_VARIABLES for p in STANDARD_PRESSURES]
+    around = points.groupBy(*profile).agg(*(column for v, p in pairs for column in nearest(v, p)))
+    values = F.explode(F.array(*(
+        F.struct(F.lit(p).alias("pressure"), *(value(v, p).alias(v) for v in CLIMATE_VARIABLES)) for p in STANDARD_PRESSURES)))
+    turn = 360 // CELL_DEGREES
+    # Whole turns are taken off the cell number, which is exact.
+    lon_cell = F.pmod(F.floor(F.col("longitude") / CELL_DEGREES) + turn // 2, F.lit(turn)) * CELL_DEGREES - 180
+    rows = around.select(
+        (F.floor(F.col("latitude") / CELL_DEGREES) * CELL_DEGREES).cast("int").alias("lat_cell"),
+        lon_cell.cast("int").alias("lon_cell"),
+        F.month("observed_at").alias("month"),
+        values.alias("at"),
+    ).select("lat_cell", "lon_cell", "month", "at.*")
+    return rows.where("temp is not null or psal is not null").groupBy("lat_cell", "lon_cell", "month", "pressure").agg(
+        *(f(v).alias(f"{name}_{v}") for v in CLIMATE_VARIABLES for name, f in (("mean", F.avg), ("n", F.count))))
+
+
 def vector_upkeep(profiles: DataFrame, vectors: DataFrame) -> DataFrame:
     """What to do for each profile and each vector's profile: keep, embed or remove.
 
@@ -149,6 +191,11 @@ def analysis_ready_levels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trusted_levels(headers, read_table(spark, data_dir, "measurements"))
 
 
+def monthly_climatology_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional means of temperature and salinity by month at standard pressures."""
+    return climatology(analysis_ready_levels_job(spark, data_dir))
+
+
 def vector_store_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vector store without surplus vectors and report what each profile needs."""
     vectors = read_table(spark, data_dir, "profile_vectors")
