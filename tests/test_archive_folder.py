@@ -11,6 +11,8 @@ from conftest import data_dir
 from test_upsert_files import prof_file
 
 from thalassa.plans import ingest
+from thalassa.sources import archive
+from thalassa.sources import catalog as cat
 
 
 def test_folder_load_moves_loaded_and_skipped_files(spark):
@@ -24,6 +26,7 @@ def test_folder_load_moves_loaded_and_skipped_files(spark):
         "R7777777_002.nc": prof_file([2], "D", False),
         "R7777777_003.nc": prof_file([3], "A", True)[:-40],
         "R7777777_004.nc": prof_file([4], "A", True),
+        "R7777777_007.nc": b"",
         "R7777777_005.NC": prof_file([5], "A", True),
         os.path.join("old", "R7777777_006.nc"): prof_file([6], "A", True),
     }
@@ -44,10 +47,10 @@ def test_folder_load_moves_loaded_and_skipped_files(spark):
                                        os.path.join(root, "out"), processed)
     status = {os.path.basename(r["path"]): r["status"] for r in spark.read.parquet(paths["status"]).collect()}
     assert status == {"R7777777_001.nc": "loaded", "R7777777_002.nc": "loaded",
-                      "R7777777_003.nc": "failed", "R7777777_004.nc": "skipped"}
+                      "R7777777_003.nc": "failed", "R7777777_004.nc": "skipped", "R7777777_007.nc": "failed"}
     moved = sorted(os.listdir(os.path.join(processed, "processed_prof_files")))
     assert moved == ["R7777777_001.nc", "R7777777_002.nc", "R7777777_004.nc"]
-    assert sorted(os.listdir(prof)) == ["R7777777_003.nc", "R7777777_005.NC", "old"]
+    assert sorted(os.listdir(prof)) == ["R7777777_003.nc", "R7777777_005.NC", "R7777777_007.nc", "old"]
     profiles = {(r["platform_number"], r["cycle_number"]) for r in spark.read.parquet(paths["profiles"]).collect()}
     assert {("1000001", 1), ("1000001", 2)} <= profiles
     names = {r["filename"] for r in spark.read.parquet(paths["processedfiles"]).collect()}
@@ -55,8 +58,6 @@ def test_folder_load_moves_loaded_and_skipped_files(spark):
 
 
 def test_first_load_into_empty_tables(spark):
-    from thalassa.sources import catalog as cat
-
     root = tempfile.mkdtemp(prefix="archive-")
     prof = os.path.join(root, "incoming", "prof_files")
     os.makedirs(prof)
@@ -97,8 +98,6 @@ def test_stream_over_a_real_folder(spark):
 
 
 def test_decoding_keeps_session_settings_and_splits_large_batches(spark):
-    from thalassa.sources import archive
-
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
     # Made-up files: more in one partition than are decoded at once.
@@ -108,3 +107,31 @@ def test_decoding_keeps_session_settings_and_splits_large_batches(spark):
     decoded = archive.decode_files(files)
     assert sorted(r["path"] for r in decoded.where("reason is null").collect()) == sorted(r[0] for r in rows)
     assert spark.conf.get(setting) == before
+
+
+def test_failed_files_load_once_whole_copies_arrive(spark):
+    out = tempfile.mkdtemp(prefix="retry-")
+    # Made-up listing: one good file, one cut short that arrives whole later, one that stays cut.
+    whole = {f"/a/prof_files/R7777777_00{i}.nc": prof_file([i], "A", True) for i in (1, 2, 3)}
+    cut = {path: content if path.endswith("1.nc") else content[:-40] for path, content in whole.items()}
+    later = {**whole, "/a/prof_files/R7777777_003.nc": cut["/a/prof_files/R7777777_003.nc"]}
+
+    def listing(files):
+        rows = [(path, None, len(content), content) for path, content in files.items()]
+        return spark.createDataFrame(rows, archive.LISTING_SCHEMA)
+
+    def load(files, name):
+        tables = {t: cat.table_or_empty(spark, f"{out}/none", t) for t in ingest.LOAD_TABLES}
+        ledger = cat.table_or_empty(spark, f"{out}/none", "processedfiles")
+        return ingest.ArchiveLoad(spark, listing(files), ledger, tables, f"{out}/{name}").write_all()
+
+    def rows(path, *without):
+        return sorted((tuple(r) for r in spark.read.parquet(path).drop(*without).collect()), key=str)
+
+    load(cut, "first")
+    found = {r["filename"]: (r["first_reason"], r["status"], r["reason"])
+             for r in ingest.retry_failed(spark, listing(later), f"{out}/first", f"{out}/second").collect()}
+    assert found == {"R7777777_002.nc": ("truncated", "loaded", None), "R7777777_003.nc": ("truncated", "failed", "truncated")}
+    once = load(later, "once")
+    for table in ("profiles", "measurements", "processedfiles", "errors"):
+        assert rows(f"{out}/second/{table}", "processed_at") == rows(once[table], "processed_at"), table

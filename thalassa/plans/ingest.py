@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,18 @@ from thalassa.operators import merge as mg
 from thalassa.operators import records as rec
 from thalassa.operators.dedup import keep_latest
 from thalassa.plans.archive import ANY_ROOT, candidates
-from thalassa.session import new_output_path, use_utc
+from thalassa.session import new_output_path, stored, use_utc
 from thalassa.sources import archive as ar
 from thalassa.sources import catalog as cat
 
 HEADER_TABLE = {"meta": "meta", "prof": "profiles", "tech": "tech", "sprof": "sprof"}
 LEVEL_KIND_RANK = {"prof": 0, "sprof": 1}
+# File names sent to every task that reads the archive, at most; the bytes of
+# more files than that are shuffled to their names instead.
+BROADCAST_FILES = 1_000_000
+# Files moved at once, and paths held for it.
+MOVING_THREADS = 16
+MOVING_PATHS = 10_000
 STATUS_SCHEMA = "path string, kind string, filename string, status string, header_rows bigint, level_rows bigint"
 
 
@@ -51,6 +58,17 @@ def split_by_ledger(cands: DataFrame, ledger: DataFrame) -> tuple[DataFrame, Dat
     return cands.join(names, "filename", "left_semi"), cands.join(names, "filename", "left_anti")
 
 
+def with_contents(files: DataFrame, listing: DataFrame) -> DataFrame:
+    """``files`` (``path, kind, filename``) with their bytes from the listing.
+
+    Names go to where the bytes are read, so no join shuffles file contents.
+    """
+    files = stored(files.select("path", "kind", "filename"), "files")
+    if files.count() <= BROADCAST_FILES:
+        files = F.broadcast(files)
+    return listing.select("path", "content").join(files, "path")
+
+
 def _distinct_record_keys() -> Column:
     """Distinct (platform, cycle) pairs over a profile file's records."""
     n = F.coalesce(ar.dim_size("N_PROF"), F.lit(1))
@@ -170,19 +188,25 @@ class ArchiveLoad:
 
     def __init__(self, spark: SparkSession, listing: DataFrame, ledger: DataFrame,
                  tables: dict[str, DataFrame], workdir: str, root: str | None = ANY_ROOT,
-                 processed_at: dt.datetime | None = None, kinds: Sequence[str] = ar.KINDS):
+                 processed_at: dt.datetime | None = None, kinds: Sequence[str] = ar.KINDS,
+                 retried: DataFrame | None = None):
+        """``retried`` is the errors table of an earlier load: only its files are
+        loaded, and those no longer in the listing stay in the errors table."""
         use_utc(spark)
         self.spark = spark
         self.tables = tables
         self.ledger = ledger
         self.workdir = workdir
         self.processed_at = processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        cands = candidates(listing, root, with_content=True).where(F.col("kind").isin(list(kinds)))
+        cands = candidates(listing, root).where(F.col("kind").isin(list(kinds)))
+        self.missing = None
+        if retried is not None:
+            self.missing = retried.join(cands.select("path"), "path", "left_anti")
+            cands = cands.join(retried.select("path"), "path", "left_semi")
         self.seen, unseen = split_by_ledger(cands, ledger)
-        self.seen = self.seen.select("path", "kind", "filename")
         # Decode once; everything else reads this copy.
         decoded_path = f"{workdir}/_decoded"
-        ar.decode_files(unseen).write.mode("overwrite").parquet(decoded_path)
+        ar.decode_files(with_contents(unseen, listing)).write.mode("overwrite").parquet(decoded_path)
         self.decoded = spark.read.parquet(decoded_path)
         self._fitted = None
 
@@ -190,7 +214,8 @@ class ArchiveLoad:
         return file_statuses(self.seen, self.decoded)
 
     def errors(self) -> DataFrame:
-        return errors(self.decoded)
+        found = errors(self.decoded)
+        return found if self.missing is None else found.unionByName(self.missing)
 
     def fitted(self) -> dict:
         """Header columns of every kind and the calibration keys, fitted once."""
@@ -242,20 +267,29 @@ def move_files(spark: SparkSession, paths: Iterable[str], processed_root: str) -
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    moved = 0
-    for p in paths:
-        src = jvm.org.apache.hadoop.fs.Path(p)
-        fs = src.getFileSystem(conf)
-        if not fs.exists(src):
-            continue
-        kind_folder = src.getParent().getName()
-        dest_dir = jvm.org.apache.hadoop.fs.Path(f"{processed_root.rstrip('/')}/processed_{kind_folder}")
-        fs.mkdirs(dest_dir)
-        if fs.rename(src, jvm.org.apache.hadoop.fs.Path(dest_dir, src.getName())):
-            moved += 1
+
+    def move(path: str) -> bool:
+        source = jvm.org.apache.hadoop.fs.Path(path)
+        system = source.getFileSystem(conf)
+        if not system.exists(source):
+            return False
+        folder = jvm.org.apache.hadoop.fs.Path(f"{processed_root.rstrip('/')}/processed_{source.getParent().getName()}")
+        system.mkdirs(folder)
+        return system.rename(source, jvm.org.apache.hadoop.fs.Path(folder, source.getName()))
+
+    moved, waiting = 0, iter(paths)
+    with ThreadPoolExecutor(max_workers=MOVING_THREADS) as pool:
+        while some := list(islice(waiting, MOVING_PATHS)):
+            moved += sum(pool.map(move, some))
     return moved
 
 
+def move_processed(spark: SparkSession, statuses: DataFrame, processed_root: str) -> int:
+    """Move the loaded and skipped files of a finished load; failed ones stay for a retry."""
+    done = statuses.where(F.col("status").isin("loaded", "skipped")).select("path")
+    return move_files(spark, (row["path"] for row in done.toLocalIterator()), processed_root)
+
+
 def load_archive_folder(spark: SparkSession, archive_root: str, tables_dir: str, out_dir: str,
                         processed_root: str | None = None) -> dict[str, str]:
     """Load a real archive folder: list it with the ``binaryFile`` source,
@@ -272,11 +306,30 @@ def load_archive_folder(spark: SparkSession, archive_root: str, tables_dir: str,
     load = ArchiveLoad(spark, ar.read_archive(spark, archive_root), ledger, tables, out_dir)
     paths = load.write_all()
     if processed_root:
-        done = spark.read.parquet(paths["status"]).where(F.col("status").isin("loaded", "skipped")).select("path")
-        move_files(spark, (r["path"] for r in done.toLocalIterator()), processed_root)
+        move_processed(spark, spark.read.parquet(paths["status"]), processed_root)
     return paths
 
 
+def retry_failed(spark: SparkSession, listing: DataFrame, snapshot: str, out_dir: str) -> DataFrame:
+    """Try the files in the errors table of an earlier load again.
+
+    ``snapshot`` is the folder that load wrote.  Files that load now are merged
+    into its tables and recorded in its ledger, under ``out_dir``, and only the
+    others are left in the errors table there.  Returns per retried file
+    ``path, kind, filename``, its ``first_reason``, its ``status`` now and the
+    ``reason`` why it still fails.
+    """
+    use_utc(spark)
+    earlier = spark.read.parquet(f"{snapshot}/errors")
+    tables = {t: spark.read.parquet(f"{snapshot}/{t}") for t in LOAD_TABLES}
+    ledger = spark.read.parquet(f"{snapshot}/processedfiles")
+    paths = ArchiveLoad(spark, listing, ledger, tables, out_dir, retried=earlier).write_all()
+    still = spark.read.parquet(paths["errors"]).select("path", "reason")
+    return earlier.withColumnRenamed("reason", "first_reason").join(still, "path", "left").select(
+        "path", "kind", "filename", "first_reason",
+        F.when(F.col("reason").isNull(), "loaded").otherwise("failed").alias("status"), "reason")
+
+
 # ------------------------------------------------------------------ jobs
 
 LOAD_TABLES = ["meta", "profiles", "sprof", "tech", "measurements", "rtraj"]
@@ -290,12 +343,16 @@ def _load(spark: SparkSession, data_dir: str, name: str, kinds: Sequence[str] =
     return ArchiveLoad(spark, listing, ledger, tables, new_output_path(spark, name), kinds=kinds)
 
 
-def ingest_archive_once_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_archive_once_job(spark: SparkSession, data_dir: str, processed_root: str | None = None) -> DataFrame:
     """Load every unseen archive file once, write all tables, the errors
-    table and the ledger, and report each candidate's outcome."""
-    load = _load(spark, data_dir, "ingest")
-    paths = load.write_all()
-    return spark.read.parquet(paths["status"])
+    table and the ledger, and report each candidate's outcome.
+
+    With ``processed_root``, loaded and skipped files that exist under their
+    listed paths are then moved there."""
+    statuses = spark.read.parquet(_load(spark, data_dir, "ingest").write_all()["status"])
+    if processed_root:
+        move_processed(spark, statuses, processed_root)
+    return statuses
 
 
 def ingest_summary(statuses: DataFrame) -> DataFrame:

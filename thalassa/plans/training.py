@@ -26,7 +26,7 @@ from thalassa.operators.dedup import keep_latest_observation
 from thalassa.operators.quality import sparse_columns
 from thalassa.operators.reshape import (CATEGORY_COLUMNS, fit_categories, one_hot, one_hot_report,
                                         unique_names)
-from thalassa.session import checkpoint_root, new_output_path, use_utc
+from thalassa.session import new_output_path, stored, use_utc
 from thalassa.sources.catalog import read_table, table_exists
 from thalassa.sources.sinks import write_csv, write_parquet
 
@@ -91,86 +91,74 @@ def join_measurements(profiles: DataFrame, meta: DataFrame, measurements: DataFr
     return b.join(ms, cond, "left").select(*cols)
 
 
-VALID_PREFIX = "__valid_"
-
-
-def cleaned_join(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None,
-                 with_validity: bool = False) -> DataFrame:
+def cleaned_join(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
     """:func:`join_measurements` with every text value hex-decoded and cleaned.
 
     Cleaning is per value, so each table is cleaned before the join, where
     its rows are not yet repeated once per level; the joins still match on
-    the raw platform text, exactly as the uncleaned join does.  With
-    ``with_validity`` each text column ``c`` also gets a boolean
-    ``__valid_c`` (not NULL and not loosely null-like), likewise computed
-    before the join.
+    the raw platform text, exactly as the uncleaned join does.
     """
     names = joined_names(profiles, meta, measurements)
-    unique = {(t, c): u for t, c, u in names}
-
-    def prepared(df: DataFrame, table: str, alias: str) -> DataFrame:
-        cols, flags = [], []
-        for f in df.schema.fields:
-            if isinstance(f.dataType, T.StringType):
-                cleaned = decode_hex_text(_q(f.name))
-                cols.append(cleaned.alias(f.name))
-                if with_validity and (table, f.name) in unique:
-                    flags.append((cleaned.isNotNull() & ~null_like_loose(cleaned))
-                                 .alias(VALID_PREFIX + unique[(table, f.name)]))
-            else:
-                cols.append(_q(f.name))
-        return df.select(*cols, *flags, F.col("platform_number").alias("__key")).alias(alias)
-
-    def flag_cols(alias: str, table: str) -> list[Column]:
-        if not with_validity:
-            return []
-        return [F.col(f"{alias}.`{VALID_PREFIX}{u}`") for t, c, u in names
-                if t == table and isinstance(_field_type(profiles, meta, measurements, t, c), T.StringType)]
-
-    p, m = prepared(profiles, "profiles", "p"), prepared(meta, "meta", "m")
+
+    def prepared(df: DataFrame, alias: str) -> DataFrame:
+        cols = [decode_hex_text(_q(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else _q(f.name)
+                for f in df.schema.fields]
+        return df.select(*cols, F.col("platform_number").alias("__key")).alias(alias)
+
+    p, m = prepared(profiles, "p"), prepared(meta, "m")
     cols = [F.col(f"p.`{c}`").alias(u) if t == "profiles" else F.col(f"m.`{c}`").alias(u)
             for t, c, u in names if t != "measurements"]
-    base = p.join(m, F.col("p.__key") == F.col("m.__key"), "left").select(
-        *cols, *flag_cols("p", "profiles"), *flag_cols("m", "meta"), F.col("p.__key").alias("__key"))
-    base_flags = [c for c in base.columns if c.startswith(VALID_PREFIX)]
+    base = p.join(m, F.col("p.__key") == F.col("m.__key"), "left").select(*cols, F.col("p.__key").alias("__key"))
     if measurements is None:
         return base.drop("__key")
     # The level table is the largest input and the build side of a left
     # join: it is never broadcast; both sides shuffle on (platform, cycle).
-    b, ms = base.alias("b"), prepared(measurements.hint("merge"), "measurements", "ms")
+    b, ms = base.alias("b"), prepared(measurements.hint("merge"), "ms")
     cond = (F.col("b.__key") == F.col("ms.__key")) & (F.col("b.cycle_number") == F.col("ms.cycle_number"))
     out = [F.col(f"b.`{u}`").alias(u) for t, _, u in names if t != "measurements"]
     out += [F.col(f"ms.`{c}`").alias(u) for t, c, u in names if t == "measurements"]
-    out += [F.col(f"b.`{c}`") for c in base_flags] + flag_cols("ms", "measurements")
     return b.join(ms, cond, "left").select(*out)
 
 
-def _field_type(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None, table: str, column: str):
-    df = {"profiles": profiles, "meta": meta, "measurements": measurements}[table]
-    return df.schema[column].dataType
-
-
-def validity_from_flags(joined: DataFrame) -> DataFrame:
-    """:func:`column_validity` of a join carrying ``__valid_*`` flags: a
-    count of precomputed booleans, with no text work over the joined rows.
-    Rows a left join filled with NULLs count as not valid."""
-    names = [c for c in joined.columns if not c.startswith(VALID_PREFIX)
-             and isinstance(joined.schema[c].dataType, T.StringType)]
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    aggs += [F.count_if(F.coalesce(F.col(f"`{VALID_PREFIX}{c}`"), F.lit(False))).alias(f"v{i}")
-             for i, c in enumerate(names)]
-    one = joined.agg(*aggs)
-    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"v{i}").alias("v"))
-                                for i, c in enumerate(names)])).alias("e")
-    total = F.col("__n").cast("bigint")
-    valid = F.col("e.v").cast("bigint")
-    return one.select(F.col("__n"), stack).select(
-        F.col("e.name").alias("column_name"), valid.alias("valid_count"), total.alias("total"),
-        F.when(total > 0, F.lit(100.0) * valid / total).otherwise(F.lit(0.0)).alias("valid_pct"))
-
+def training_validity(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
+    """Share of meaningful values in each text column of :func:`cleaned_join`.
 
-def without_flags(df: DataFrame) -> DataFrame:
-    return df.select(*[_q(c) for c in df.columns if not c.startswith(VALID_PREFIX)])
+    The join itself is never built.  Each table is counted per join key, and a
+    row counts as often as the join repeats it: the product of the rows that
+    the other tables have for its key, or 1 where a table has none.
+    """
+    tables = {"profiles": (profiles, PROFILE_KEY), "meta": (meta, [FLOAT_KEY])}
+    if measurements is not None:
+        tables["measurements"] = (measurements, PROFILE_KEY)
+    texts: list[tuple[str, str]] = []
+    counted = {}
+    for table, (df, keys) in tables.items():
+        cleaned, valid = [], []
+        for source, name, unique in joined_names(profiles, meta, measurements):
+            if source == table and isinstance(df.schema[name].dataType, T.StringType):
+                text = f"text_{len(texts)}"
+                cleaned.append(decode_hex_text(_q(name)).alias(text))
+                valid.append(F.count_if(F.col(text).isNotNull() & ~null_like_loose(text)).alias(f"valid_{len(texts)}"))
+                texts.append((table, unique))
+        counted[table] = df.select(*keys, *cleaned).groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{table}_rows"), *valid)
+    joined = counted["profiles"]
+    for table in list(tables)[1:]:
+        joined = joined.join(counted[table], tables[table][1], "left")
+
+    def repeats(table: str) -> Column:
+        out = F.lit(1).cast("bigint")
+        for other in tables:
+            if other != table:
+                out = out * F.coalesce(F.col(f"{other}_rows"), F.lit(1))
+        return out
+
+    sums = [F.coalesce(F.sum(F.col(f"valid_{i}") * repeats(table)), F.lit(0)) for i, (table, _) in enumerate(texts)]
+    total = F.coalesce(F.sum(F.col("profiles_rows") * repeats("profiles")), F.lit(0))
+    shares = F.array(*(F.struct(F.lit(name).alias("column_name"), valid.alias("valid_count"))
+                       for (_, name), valid in zip(texts, sums)))
+    return joined.agg(total.alias("total"), shares.alias("shares")).select("total", F.inline("shares")).select(
+        "column_name", "valid_count", "total",
+        F.when(F.col("total") > 0, F.lit(100.0) * F.col("valid_count") / F.col("total")).otherwise(0.0).alias("valid_pct"))
 
 
 def training_rows(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
@@ -218,20 +206,15 @@ class TrainingTable:
 
     def __init__(self, profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None,
                  min_valid_pct: float = 1.0, categories: list[str] | None = None):
-        # The cleaned join feeds both the validity measure and the dedup;
-        # cleaning every text column is the costly step, so it runs once and
-        # the rows are checkpointed to the shared checkpoint folder.
-        checkpoint_root(profiles.sparkSession)
-        flagged = cleaned_join(profiles, meta, measurements, with_validity=True).checkpoint(eager=True)
-        self.validity = validity_from_flags(flagged)
-        joined = without_flags(flagged)
-        measured = self.validity.collect()
+        measured = training_validity(profiles, meta, measurements).collect()
         if not measured or measured[0]["total"] == 0:
             raise ValueError("the training join returned no rows")
         self.dropped = [r["column_name"] for r in measured if r["valid_pct"] < min_valid_pct]
+        joined = cleaned_join(profiles, meta, measurements)
         kept = joined.select(*[_q(c) for c in joined.columns if c not in self.dropped])
-        # The deduplicated rows feed both the category fit and the export.
-        self.rows = keep_latest_observation(kept).checkpoint(eager=True)
+        # The deduplicated rows feed both the category fit, which reads only
+        # the category columns, and the export.
+        self.rows = stored(keep_latest_observation(kept), "training_rows")
         wanted = categories if categories is not None else CATEGORY_COLUMNS
         self.encoded = [c for c in wanted if c in self.rows.columns]
         self.categories = fit_categories(self.rows, self.encoded)
@@ -296,10 +279,6 @@ def training_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(*_inputs(spark, data_dir))
 
 
-def training_validity(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
-    return validity_from_flags(cleaned_join(profiles, meta, measurements, with_validity=True))
-
-
 def column_validity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meaningful-value share of each text column of the cleaned join."""
     return training_validity(*_inputs(spark, data_dir))

@@ -6,7 +6,7 @@ import logging
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.thalassa.output.dir"
 
@@ -56,6 +56,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint root and read back.
+
+    This cuts its lineage as a checkpoint does, and later steps read only the
+    columns that they need.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ship_code() -> None:
     """Serialize this package's functions by value into Python tasks, so
     executors need no installed copy of it (only PySpark, NumPy, PyArrow)."""

@@ -15,7 +15,9 @@ reading a file and producing its rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,9 +79,23 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
             present.append(p)
     if not present:
         return spark.createDataFrame([], LISTING_SCHEMA)
-    df = (spark.read.format("binaryFile").option("pathGlobFilter", "*.nc")
-          .option("recursiveFileLookup", "false").load(present))
-    return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    return binary_files(spark, present, pathGlobFilter="*.nc", recursiveFileLookup=False)
+
+
+def binary_files(spark: SparkSession, paths: list[str], **options: str | bool) -> DataFrame:
+    """Files below ``paths`` as rows of the listing, empty ones included.
+
+    The ``binaryFile`` source gives no rows for empty files.  They are found
+    in its list of file names, which Spark's driver holds in any case.
+    """
+    files = spark.read.format("binaryFile").options(**options).load(paths)
+    names = [re.sub("^file:/+", "file:/", unquote(name)) for name in files.inputFiles()]
+    files = files.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
+    listed = spark.createDataFrame(pa.table({"path": pa.array(names, pa.string())}))
+    empty = listed.join(files.select("path"), "path", "left_anti").select(
+        "path", F.lit(None).cast("timestamp").alias("modification_time"), F.lit(0).cast("bigint").alias("length"),
+        F.lit(b"").alias("content"))
+    return files.unionByName(empty)
 
 
 # ---------------------------------------------------------------- decoding
