@@ -194,10 +194,36 @@ def test_simhash_fingerprint_and_groups(spark):
 def test_license_wording():
     text = "code\nThis is licensed under the Apache License, Version 2.0 today.\nno notice here\nReleased under the MTI License."
     finder = licenses.NoticeFinder()
-    found = [finder.find(block) for _, block in licenses.candidate_blocks(text)]
-    assert found[0][0] == "Apache-2.0" and found[0][3] == ""
-    assert found[1][0] == "MIT" and found[1][3] == "[mit] > [mti]"
-    assert finder.find("a driving license is not a notice") is None
+    found = finder.find(text)
+    assert len(found) == 2
+    assert found[0].license == "Apache-2.0" and found[0].differences == ""
+    assert found[1].license == "MIT" and found[1].differences == "[mit] > [mti]"
+    assert finder.find("a driving license is not a notice") == []
+
+
+# Standard wordings as files have them, wrapped; the copyright holder is made up.
+WRAPPED_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+WRAPPED_BSD = """Copyright (c) 2020, Some One. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+"""
+WRAPPED_GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+
+
+def licenses_in(text):
+    return [found.license for found in licenses.NoticeFinder().find(text)]
+
+
+def test_license_notices_over_several_lines():
+    assert licenses_in(WRAPPED_MIT) == ["MIT"]
+    assert "BSD-3-Clause" in licenses_in(WRAPPED_BSD)
+    assert licenses_in(WRAPPED_GPL) == ["GPL-3.0"]
 
 
 def test_classifiers_on_held_out_texts():

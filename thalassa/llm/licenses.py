@@ -1,27 +1,33 @@
 """License notices in documents, found by conditional compression.
 
-Lines that use a word typical of licenses are candidate blocks.  Each block is
-compressed on its own and with each template as a raw Zstandard dictionary; the
-less it takes with a template, the more of its wording the template has.
-Templates are ranked by that reduction, and the best ones are confirmed by the
-exact wording: the words of the template's notice that the block lacks, has in
-addition, or has in other places.
-
-Returned are ``doc_id``, ``start`` and ``length`` of the block in characters,
-its text, the ``license``, the ``reduction`` (share of compressed bytes saved),
-``same_words`` (share of the notice's words found in order) and the
-``differences``.  A block may give no row, but never more than one.
-
-Defined results: NULL and empty texts have no blocks.  Ties go to the template
-first in :data:`NOTICES`.  Repeated rows and repeated lines are reported each
+Around each word typical of licenses, a window of text is compared with each
+notice in :data:`NOTICES`.  It is as long as the notice and :data:`SLACK` words
+on either side, so it crosses line breaks and comment marks, and does not grow
+with the line.  A window that has enough of the notice's words is compressed on
+its own and with the license's notices as a raw Zstandard dictionary; the more
+that saves, the more of the wording it has.  What is left is confirmed by the
+exact wording: the words that the text lacks, has in addition, or has in other
+places.
+
+Returned are ``doc_id``, ``start`` and ``length`` of the notice in characters,
+its text as ``block``, the ``license``, the ``reduction`` (compressed bytes
+saved, as a share of the compressed notice), ``same_words`` (share of the
+notice's words found in order) and the ``differences``.  Where several notices
+fit the same words, the one with the most words in common is returned.
+A line gives no more than one row.
+
+Defined results: NULL and empty texts have no notices.  Ties go to the notice
+first in :data:`NOTICES`.  Repeated rows and repeated notices are reported each
 time.  Columns other than ``doc_id`` and ``text`` are not read.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -31,41 +37,49 @@ from pyspark.sql import functions as F
 from thalassa.session import ship_code
 from thalassa.sources.catalog import read_table
 
-# Short notices of common licenses, as projects write them.
+# Short notices of common licenses, as projects write them.  Braces enclose the
+# words that name the license.
 NOTICES = {
     "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        "Released under the {MIT License}.",
+        "Licensed under the {MIT License}.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files, to deal in the Software without restriction.",
     ),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License.",
+        "Licensed under the {Apache License, Version 2.0}.",
+        "Licensed under the {Apache License, Version 2.0}; you may not use this file except in compliance with the License.",
     ),
     "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
+        "This work is licensed under the {GNU General Public License, version 3}.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
         "GNU General Public License as published by the Free Software Foundation, either version 3 of the License.",
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
+    "GPL-2.0": ("This work is licensed under the {GNU General Public License, version 2}.",),
     "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
+        "Licensed under the {BSD 3-Clause License}.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met.",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC0-1.0": ("Released under CC0 1.0 into the public domain.",),
-    "All-rights-reserved": ("All rights reserved.",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",),
+    "CC-BY-4.0": ("Licensed under {CC BY 4.0}.", "This work is licensed under a {Creative Commons Attribution 4.0} International License."),
+    "CC-BY-SA-4.0": ("Licensed under {CC BY-SA 4.0}.",),
+    "CC-BY-NC-4.0": ("Licensed under {CC BY-NC 4.0}.",),
+    "CC0-1.0": ("Released under {CC0 1.0} into the public domain.",),
+    "All-rights-reserved": ("{All rights reserved}.",),
 }
-CUES = re.compile(r"licen[sc]e|copyright|rights reserved|public domain|permission is|redistribution", re.IGNORECASE)
-WORDS = re.compile(r"\w+(?:[.-]\w+)*")
-
-# Templates confirmed by their wording, and what a notice needs at least.
-CONFIRMED = 3
+CUES = re.compile(
+    r"licen[sc]e|copyright|rights\W+reserved|public\W+domain|permission\W+(?:is|to)|redistribution", re.IGNORECASE
+)
+WORDS = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
+VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
+SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
+
+# Words that a notice can be longer than its standard wording, and the distance
+# of the windows in words.
+SLACK = 12
+STEP = 8
+# What a notice needs at least.
 LEAST_REDUCTION = 0.15
 LEAST_SAME_WORDS = 0.8
 LEVEL = 19
@@ -80,53 +94,119 @@ FOUND = pa.schema(
 )
 
 
-def candidate_blocks(text: str | None) -> Iterator[tuple[int, str]]:
-    """Start and text of each line that uses a word typical of licenses."""
-    text, done = text or "", -1
-    for cue in CUES.finditer(text):
-        if cue.start() > done:
-            start = text.rfind("\n", 0, cue.start()) + 1
-            done = text.find("\n", cue.end())
-            done = len(text) if done < 0 else done
-            yield start, text[start:done]
-
-
-def wording(notice: str, block: str) -> tuple[float, str]:
-    """Share of the notice's words that the block has in order, and where the two differ.
-
-    Words of the block before the first and after the last shared word are not
-    part of the notice and make no difference.
-    """
-    wanted, words = (WORDS.findall(text.lower()) for text in (notice, block))
-    changes = SequenceMatcher(None, wanted, words, autojunk=False).get_opcodes()
-    same = sum(b - a for kind, a, b, _, _ in changes if kind == "equal")
-    if changes and changes[0][0] == "insert":
-        changes = changes[1:]
-    if changes and changes[-1][0] == "insert":
-        changes = changes[:-1]
-    differences = [f"[{' '.join(wanted[a:b])}] > [{' '.join(words[c:d])}]" for kind, a, b, c, d in changes if kind != "equal"]
-    return same / len(wanted), "; ".join(differences)
+def plain_word(word: str) -> str:
+    """``word`` in one spelling: lower case, and versions as ``2`` for ``v2.0``."""
+    word = word.lower()
+    version = VERSION.fullmatch(word)
+    return version[1] if version else SPELLINGS.get(word, word)
+
+
+class Found(NamedTuple):
+    """A confirmed notice; ``start`` and ``length`` are in characters."""
+
+    start: int
+    length: int
+    block: str
+    license: str
+    reduction: float
+    same_words: float
+    differences: str
+
+
+class Notice:
+    """The standard wording of a notice, and where it names the license."""
+
+    def __init__(self, license: str, marked: str) -> None:
+        self.license, self.text = license, re.sub("[{}]", "", marked)
+        self.words, self.names = [], []
+        for i, part in enumerate(re.split("[{}]", marked)):
+            words = [plain_word(w) for w in WORDS.findall(part)]
+            if i % 2:
+                self.names.append((len(self.words), len(self.words) + len(words)))
+            self.words += words
+        self.counts = Counter(self.words)
+        self.least = LEAST_SAME_WORDS * len(self.words)
+
+    def places(self, words: list[str], begin: int, end: int) -> Iterator[tuple[int, int, int, int, int, str]]:
+        """Where ``words[begin:end]`` has this notice.
+
+        Gives the first and last word of the notice and of the part that tells
+        it from others, the number of same words, and the differences.
+        """
+        if (self.counts & Counter(words[begin:end])).total() < self.least:
+            return
+        part = words[begin:end]
+        matcher = SequenceMatcher(None, self.words, part, autojunk=False)
+        changes = matcher.get_opcodes()
+        equal = [change for change in changes if change[0] == "equal"]
+        same = sum(b - a for _, a, b, _, _ in equal)
+        first, last = equal[0][3], equal[-1][4]
+        # Words before the first and after the last shared one are not part of the notice.
+        changes = [c for i, c in enumerate(changes) if c[0] != "insert" or 0 < i < len(changes) - 1]
+        if same >= self.least and last - first <= len(self.words) + SLACK:
+            named = [c + i - a for _, a, b, c, _ in equal for i in range(a, b) if any(x <= i < y for x, y in self.names)]
+            differences = "; ".join(
+                f"[{' '.join(self.words[a:b])}] > [{' '.join(part[c:d])}]" for kind, a, b, c, d in changes if kind != "equal"
+            )
+            yield begin + first, begin + last, begin + min(named, default=first), begin + max(named, default=last - 1) + 1, same, differences
+        else:
+            longest = max(equal, key=lambda c: c[2] - c[1])
+            first, last = longest[3], longest[4]
+        yield from self.places(words, begin, begin + first)
+        yield from self.places(words, begin + last, end)
 
 
 class NoticeFinder:
-    """Compares blocks with all templates."""
+    """Finds the notices of all licenses in texts."""
 
     def __init__(self) -> None:
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
-        self.templates = []
-        for name, notices in NOTICES.items():
-            known = zstandard.ZstdCompressionDict("\n".join(notices).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.templates.append((name, notices, zstandard.ZstdCompressor(level=LEVEL, dict_data=known)))
-
-    def find(self, block: str) -> tuple[str, float, float, str] | None:
-        """License, reduction, share of same words and differences; None if nothing is confirmed."""
-        data = block.encode()
-        alone = len(self.plain.compress(data))
-        ranked = [(1 - len(with_template.compress(data)) / alone, name, notices) for name, notices, with_template in self.templates]
-        ranked = sorted((r for r in ranked if r[0] >= LEAST_REDUCTION), key=lambda r: -r[0])[:CONFIRMED]
-        confirmed = [(*max((wording(n, block) for n in notices), key=lambda w: w[0]), r, name) for r, name, notices in ranked]
-        best = max(confirmed, key=lambda c: (c[0], c[2]), default=(0.0,))
-        return (best[3], best[2], best[0], best[1]) if best[0] >= LEAST_SAME_WORDS else None
+        self.notices = [Notice(name, marked) for name, notices in NOTICES.items() for marked in notices]
+        self.sizes = [len(self.plain.compress(notice.text.encode())) for notice in self.notices]
+        self.templates = {}
+        for name in NOTICES:
+            wording = "\n".join(notice.text for notice in self.notices if notice.license == name)
+            known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.templates[name] = zstandard.ZstdCompressor(level=LEVEL, dict_data=known)
+
+    def find(self, text: str | None) -> list[Found]:
+        """The notices in ``text``, in text order."""
+        cues = [cue.start() for cue in CUES.finditer(text or "")]
+        if not cues:
+            return []
+        spans = [word.span() for word in WORDS.finditer(text)]
+        words = [plain_word(text[a:b]) for a, b in spans]
+        candidates, at, done = {}, 0, -1
+        for cue in cues:
+            while at < len(spans) and spans[at][1] <= cue:
+                at += 1
+            if at >= done:
+                done = at + STEP
+                for order, begin, end, reduction in self.windows(text, spans, words, at):
+                    notice = self.notices[order]
+                    for first, last, *core, same, differences in notice.places(words, begin, end):
+                        key = (-same, last - first, order, first, last)
+                        candidates[key] = (*core, reduction, same / len(notice.words), differences)
+        taken, found = set(), []
+        for (_, _, order, first, last), (_, _, reduction, share, differences) in sorted(candidates.items()):
+            start, stop = spans[first][0], spans[last - 1][1]
+            lines = range(text.count("\n", 0, start), text.count("\n", 0, stop) + 1)
+            if taken.isdisjoint(lines):
+                taken.update(lines)
+                found.append(Found(start, stop - start, text[start:stop], self.notices[order].license, reduction, share, differences))
+        return sorted(found)
+
+    def windows(self, text: str, spans: list[tuple[int, int]], words: list[str], at: int) -> Iterator[tuple[int, int, int, float]]:
+        """Notices that the text around word ``at`` may have: number, window and reduction."""
+        for order, notice in enumerate(self.notices):
+            reach = len(notice.words) + SLACK
+            begin, end = max(at - reach, 0), min(at + STEP + reach, len(words))
+            near = set(words[begin:end])
+            if sum(word in near for word in notice.words) >= notice.least:
+                data = text[spans[begin][0] : spans[end - 1][1]].encode()
+                saved = len(self.plain.compress(data)) - len(self.templates[notice.license].compress(data))
+                if saved >= LEAST_REDUCTION * self.sizes[order]:
+                    yield order, begin, end, saved / self.sizes[order]
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -135,11 +215,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = NoticeFinder()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for start, block in candidate_blocks(text.as_py()):
-                    if found := finder.find(block):
-                        rows.append((doc_id, start, len(block), block, *found))
+            rows = [
+                (doc_id, *found)
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                for found in finder.find(text.as_py())
+            ]
             columns = list(zip(*rows)) or [()] * len(FOUND)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FOUND)], schema=FOUND)
 
