@@ -226,6 +226,15 @@ def test_license_notices_over_several_lines():
     assert licenses_in(WRAPPED_GPL) == ["GPL-3.0"]
 
 
+def test_license_notices_inside_long_lines():
+    random.seed(6)
+    prose = " ".join("".join(random.choices("abcdefghij", k=6)) for _ in range(500))
+    text = f"{prose} Licensed under the Apache License, Version 2.0. {prose} Released under the MIT License. {prose}"
+    assert licenses_in(text) == ["Apache-2.0", "MIT"]
+    assert licenses_in("Licensed under the MIT License or the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+    assert licenses_in("Released under the MIT License. " * 3) == ["MIT"] * 3
+
+
 def test_classifiers_on_held_out_texts():
     # Made-up words; "grobble" and its inflections stand for insults.
     random.seed(4)

@@ -13,8 +13,8 @@ Returned are ``doc_id``, ``start`` and ``length`` of the notice in characters,
 its text as ``block``, the ``license``, the ``reduction`` (compressed bytes
 saved, as a share of the compressed notice), ``same_words`` (share of the
 notice's words found in order) and the ``differences``.  Where several notices
-fit the same words, the one with the most words in common is returned.
-A line gives no more than one row.
+fit the same words, the one with the most words in common is returned; a
+passage that names several licenses gives a row for each.
 
 Defined results: NULL and empty texts have no notices.  Ties go to the notice
 first in :data:`NOTICES`.  Repeated rows and repeated notices are reported each
@@ -188,11 +188,10 @@ class NoticeFinder:
                         key = (-same, last - first, order, first, last)
                         candidates[key] = (*core, reduction, same / len(notice.words), differences)
         taken, found = set(), []
-        for (_, _, order, first, last), (_, _, reduction, share, differences) in sorted(candidates.items()):
-            start, stop = spans[first][0], spans[last - 1][1]
-            lines = range(text.count("\n", 0, start), text.count("\n", 0, stop) + 1)
-            if taken.isdisjoint(lines):
-                taken.update(lines)
+        for (_, _, order, first, last), (a, b, reduction, share, differences) in sorted(candidates.items()):
+            if taken.isdisjoint(range(a, b)):
+                taken.update(range(a, b))
+                start, stop = spans[first][0], spans[last - 1][1]
                 found.append(Found(start, stop - start, text[start:stop], self.notices[order].license, reduction, share, differences))
         return sorted(found)
 
