@@ -235,6 +235,16 @@ def test_license_notices_inside_long_lines():
     assert licenses_in("Released under the MIT License. " * 3) == ["MIT"] * 3
 
 
+def test_license_names_decide():
+    for kind, name in (("Lesser", "LGPL-3.0"), ("Affero", "AGPL-3.0")):
+        assert licenses_in(WRAPPED_GPL.replace("GNU", f"GNU {kind}")) == [name]
+        assert licenses_in(f"This work is licensed under the GNU {kind} General Public License, version 3.") == [name]
+    for name in ("BSD 2-Clause License", "CC BY-ND 4.0", "CC BY-NC-SA 4.0"):
+        assert licenses_in(f"Licensed under the {name}.") == [name.removesuffix(" License").replace(" ", "-")]
+    for name in ("BSD 3-Clause Clear License", "Apache License, Version 1.1", "CC BY 1.0", "GNU General Public License, version 4"):
+        assert licenses_in(f"This work is licensed under the {name}.") == []
+
+
 def test_classifiers_on_held_out_texts():
     # Made-up words; "grobble" and its inflections stand for insults.
     random.seed(4)

@@ -7,7 +7,8 @@ with the line.  A window that has enough of the notice's words is compressed on
 its own and with the license's notices as a raw Zstandard dictionary; the more
 that saves, the more of the wording it has.  What is left is confirmed by the
 exact wording: the words that the text lacks, has in addition, or has in other
-places.
+places.  Differences in the words that name the license, its variant or its
+version rule a notice out, unless a word is only misspelt.
 
 Returned are ``doc_id``, ``start`` and ``length`` of the notice in characters,
 its text as ``block``, the ``license``, the ``reduction`` (compressed bytes
@@ -37,8 +38,43 @@ from pyspark.sql import functions as F
 from thalassa.session import ship_code
 from thalassa.sources.catalog import read_table
 
-# Short notices of common licenses, as projects write them.  Braces enclose the
-# words that name the license.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met"
+)
+BSD_TWO_CLAUSES = (
+    f"{BSD_CONDITIONS}: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution."
+)
+
+
+def _gnu_header(name: str, version: str) -> str:
+    return (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        f"{{{name}}} as published by the Free Software Foundation, either {{version {version}}} of the License."
+    )
+
+
+def _gnu(name: str, short: str, version: str) -> tuple[str, ...]:
+    return (
+        f"This work is licensed under the {{{name}, version {version}}}.",
+        _gnu_header(name, version),
+        f"Licensed under the {{{short} {version}}}.",
+        f"Licensed under the {{{short}v{version}}}.",
+    )
+
+
+def _creative_commons(short: str, name: str, version: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under {{CC {short} {version}}}.",
+        f"This work is licensed under a {{Creative Commons {name} {version}}} International License.",
+    )
+
+
+# Notices of common licenses, as projects write them.  Braces enclose the words
+# that name the license, its variant and its version.
 NOTICES = {
     "MIT": (
         "Released under the {MIT License}.",
@@ -50,22 +86,44 @@ NOTICES = {
         "Licensed under the {Apache License, Version 2.0}.",
         "Licensed under the {Apache License, Version 2.0}; you may not use this file except in compliance with the License.",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the {GNU General Public License, version 3}.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of the License.",
-    ),
-    "GPL-2.0": ("This work is licensed under the {GNU General Public License, version 2}.",),
+    "GPL-3.0": _gnu("GNU General Public License", "GPL", "3"),
+    "GPL-2.0": _gnu("GNU General Public License", "GPL", "2"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "LGPL", "3"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "LGPL", "2.1"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "AGPL", "3"),
     "BSD-3-Clause": (
         "Licensed under the {BSD 3-Clause License}.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met.",
+        f"{BSD_CONDITIONS}.",
+        f"{BSD_TWO_CLAUSES} 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission.",
+    ),
+    "BSD-2-Clause": (
+        "Licensed under the {BSD 2-Clause License}.",
+        f"{BSD_TWO_CLAUSES} This software is provided by the copyright holders and contributors as is.",
+    ),
+    "ISC": (
+        "Licensed under the {ISC License}.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",),
-    "CC-BY-4.0": ("Licensed under {CC BY 4.0}.", "This work is licensed under a {Creative Commons Attribution 4.0} International License."),
-    "CC-BY-SA-4.0": ("Licensed under {CC BY-SA 4.0}.",),
-    "CC-BY-NC-4.0": ("Licensed under {CC BY-NC 4.0}.",),
-    "CC0-1.0": ("Released under {CC0 1.0} into the public domain.",),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
+        "Licensed under the {Mozilla Public License, version 2.0}.",
+    ),
+    "EPL-2.0": (
+        "This program is made available under the terms of the {Eclipse Public License 2.0}.",
+        "Licensed under the {Eclipse Public License, version 2.0}.",
+    ),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution", "4.0"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike", "4.0"),
+    "CC-BY-SA-3.0": _creative_commons("BY-SA", "Attribution-ShareAlike", "3.0"),
+    "CC-BY-3.0": _creative_commons("BY", "Attribution", "3.0"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial", "4.0"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives", "4.0"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "4.0"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "4.0"),
+    "CC0-1.0": ("Released under {CC0 1.0} into the public domain.", "Licensed under {CC0 1.0}."),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "All-rights-reserved": ("{All rights reserved}.",),
 }
 CUES = re.compile(
@@ -74,6 +132,8 @@ CUES = re.compile(
 WORDS = re.compile(r"[^\W_]+(?:\.[^\W_]+)*")
 VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
 SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
+# Words that a license's name can have or lack and still be that name.
+OPTIONAL = {"gnu", "license", "version", "the", "international"}
 
 # Words that a notice can be longer than its standard wording, and the distance
 # of the windows in words.
@@ -101,6 +161,13 @@ def plain_word(word: str) -> str:
     return version[1] if version else SPELLINGS.get(word, word)
 
 
+def misspelt(name: str, word: str) -> bool:
+    """Whether ``word`` is ``name`` with letters swapped, or a long name with a slip."""
+    if not (name.isalpha() and word.isalpha() and len(name) > 2):
+        return False
+    return sorted(name) == sorted(word) or (len(name) > 4 and SequenceMatcher(None, name, word).ratio() > 0.8)
+
+
 class Found(NamedTuple):
     """A confirmed notice; ``start`` and ``length`` are in characters."""
 
@@ -127,7 +194,23 @@ class Notice:
         self.counts = Counter(self.words)
         self.least = LEAST_SAME_WORDS * len(self.words)
 
-    def places(self, words: list[str], begin: int, end: int) -> Iterator[tuple[int, int, int, int, int, str]]:
+    def renamed(self, changes: list[tuple[str, int, int, int, int]], words: list[str], known: set[str]) -> bool:
+        """Whether differences touch the words that name the license."""
+        for kind, a, b, c, d in changes:
+            for first, last in self.names:
+                inside = first < a < last if kind == "insert" else a < last and b > first
+                if kind == "equal" or not inside:
+                    continue
+                lacks = self.words[max(a, first) : min(b, last)]
+                # Of words in place of others, only those in the name's own place count.
+                has = words[c + max(first - a, 0) : d] if b <= last else words[c : c + last - a] if a >= first else words[c:d]
+                if len(lacks) == len(has) and all(x == y or (y not in known and misspelt(x, y)) for x, y in zip(lacks, has)):
+                    continue
+                if not OPTIONAL.issuperset(lacks + has):
+                    return True
+        return False
+
+    def places(self, words: list[str], begin: int, end: int, known: set[str]) -> Iterator[tuple[int, int, int, int, int, str]]:
         """Where ``words[begin:end]`` has this notice.
 
         Gives the first and last word of the notice and of the part that tells
@@ -143,7 +226,7 @@ class Notice:
         first, last = equal[0][3], equal[-1][4]
         # Words before the first and after the last shared one are not part of the notice.
         changes = [c for i, c in enumerate(changes) if c[0] != "insert" or 0 < i < len(changes) - 1]
-        if same >= self.least and last - first <= len(self.words) + SLACK:
+        if same >= self.least and last - first <= len(self.words) + SLACK and not self.renamed(changes, part, known):
             named = [c + i - a for _, a, b, c, _ in equal for i in range(a, b) if any(x <= i < y for x, y in self.names)]
             differences = "; ".join(
                 f"[{' '.join(self.words[a:b])}] > [{' '.join(part[c:d])}]" for kind, a, b, c, d in changes if kind != "equal"
@@ -152,8 +235,8 @@ class Notice:
         else:
             longest = max(equal, key=lambda c: c[2] - c[1])
             first, last = longest[3], longest[4]
-        yield from self.places(words, begin, begin + first)
-        yield from self.places(words, begin + last, end)
+        yield from self.places(words, begin, begin + first, known)
+        yield from self.places(words, begin + last, end, known)
 
 
 class NoticeFinder:
@@ -163,6 +246,7 @@ class NoticeFinder:
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
         self.notices = [Notice(name, marked) for name, notices in NOTICES.items() for marked in notices]
         self.sizes = [len(self.plain.compress(notice.text.encode())) for notice in self.notices]
+        self.known = {word for notice in self.notices for a, b in notice.names for word in notice.words[a:b]}
         self.templates = {}
         for name in NOTICES:
             wording = "\n".join(notice.text for notice in self.notices if notice.license == name)
@@ -184,7 +268,7 @@ class NoticeFinder:
                 done = at + STEP
                 for order, begin, end, reduction in self.windows(text, spans, words, at):
                     notice = self.notices[order]
-                    for first, last, *core, same, differences in notice.places(words, begin, end):
+                    for first, last, *core, same, differences in notice.places(words, begin, end, self.known):
                         key = (-same, last - first, order, first, last)
                         candidates[key] = (*core, reduction, same / len(notice.words), differences)
         taken, found = set(), []
