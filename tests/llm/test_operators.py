@@ -103,6 +103,19 @@ def winnowing_hash(spark, units):
     return spark.range(1).select(F.shiftrightunsigned(F.xxhash64(F.array(*map(F.lit, units))), 33)).first()[0]
 
 
+def test_winnowing_finds_passages_without_spaces_at_any_offset(spark):
+    random.seed(7)
+    pairs = []
+    for alphabet in ("天地玄黃宇宙洪荒日月盈昃辰宿列張", "あいうえおかきくけこサシスセソ", "กขคงจฉชซญดตถทธน", "abcdefghijklmnop"):
+        text = "".join(random.choices(alphabet, k=600))
+        pairs.append((text, alphabet[0] + text))
+    word = "Donaudampfschifffahrtsgesellschaft"
+    pairs.append((f"eins zwei drei vier {word} a b c d", f"one two three four {word} e f g h"))
+    hashes = [winnowing.gram_hashes(winnowing.winnow(F.col(c))) for c in ("a", "b")]
+    *shared, apart = [r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(winnowing.likeness(*hashes)).collect()]
+    assert min(shared) > 0.95 and apart == 0
+
+
 def test_edits_against_python(spark):
     docs = [(i * 3, f"text {i} " * (i % 5)) for i in range(40)]
     got = {r["doc_id"]: r for r in winnowing.compare_with_edits(spark.createDataFrame(docs, "doc_id long, text string")).collect()}

@@ -1,7 +1,9 @@
 """Document fingerprints by winnowing, in native Spark expressions.
 
-A text is read as units: runs of up to ``UNIT_CHARS`` characters without white
-space, so a word is one unit and script without spaces is cut into several.
+A text is read as units: words, and single characters where there are no words
+to go by, which is in scripts written without spaces and in runs of more than
+``WORD_CHARS`` characters.  So the units of a passage do not depend on what
+stands before it.
 Every run of ``GRAM`` units is hashed, and of each ``WINDOW`` consecutive
 hashes the smallest is kept with its position, the rightmost one on ties.  Two
 texts that share ``GRAM + WINDOW - 1`` units in a row share the hash kept for
@@ -24,7 +26,13 @@ from thalassa.sources.catalog import read_table
 
 GRAM = 5
 WINDOW = 4
-UNIT_CHARS = 16
+# More than the longest compounds in use, so that one long word is no passage.
+WORD_CHARS = 48
+
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+SPACED = rf"[^\s{UNSPACED}]"
+# A whole word, or else one character.
+UNIT = rf"(?<!{SPACED}){SPACED}{{1,{WORD_CHARS}}}+(?!{SPACED})|\S"
 
 # A kept gram is one long: 31 bits of hash, then 32 bits that fall as the
 # position grows, so that the smallest long is the smallest hash, rightmost.
@@ -66,7 +74,7 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
         windows = _starts(F.size(hashed) - (window - 1))
         return F.array_distinct(F.transform(windows, lambda i: F.array_min(F.slice(hashed, i, window))))
 
-    units = F.regexp_extract_all(text, F.lit(rf"\S{{1,{UNIT_CHARS}}}"), F.lit(0))
+    units = F.regexp_extract_all(text, F.lit(UNIT), F.lit(0))
     return _bound(_bound(units, hashes), minima)
 
 
