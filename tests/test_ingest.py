@@ -56,6 +56,13 @@ def test_stream_in_batches_matches_one_load_and_restart_changes_nothing(spark):
         assert _rows(spark.read.parquet(again[name])) == _rows(spark.read.parquet(paths[name])), name
 
 
+def test_files_of_a_batch_are_split_by_arrival_without_a_window_over_all(spark):
+    files = spark.range(25).selectExpr("concat('f', 100 + id) path", "timestamp_seconds(100 - id) modification_time")
+    chunks = st.arrival_chunks(files, 10)
+    assert {r["path"]: r["chunk"] for r in chunks.collect()} == {f"f{100 + i}": (24 - i) // 10 for i in range(25)}
+    assert "row_number" not in chunks._jdf.queryExecution().toString()
+
+
 def test_stream_job_resumes_in_its_run_folder(spark):
     run = os.path.join(tempfile.mkdtemp(prefix="ingest-test-"), "run")
     folder = data_dir("sf0.001")
