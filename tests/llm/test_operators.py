@@ -128,6 +128,20 @@ def test_edits_against_python(spark):
         assert (got[doc_id]["near_edited"] == 1) or edited != text
 
 
+def test_languages_reject_texts_far_from_all(spark):
+    random.seed(8)
+    words = {"en": "the and water house with this that from river".split(), "de": "der und wasser haus mit diese dass von fluss".split()}
+    rows = [(i, " ".join(random.choices(words[lang], k=40)), lang) for i in range(150) for lang in words]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.train_languages(docs)
+    odd = [(1, "qxz zqj xkq jjq vzx " * 9, None), (2, "1234", None), (3, None, None)]
+    found = languages.identify_languages(spark.createDataFrame(odd, docs.schema), model).orderBy("doc_id").collect()
+    assert all(r["rejected"] for r in found)
+    assert [r["lang_pred"] == "und" for r in found] == [False, True, True]
+    known = languages.identify_languages(docs, model).where("not rejected").count()
+    assert 0.97 * len(rows) < known <= len(rows)
+
+
 def test_encoders_equal_the_library():
     random.seed(1)
     alphabet = list("ab Z\n\t'sre.!1é́ \x85\xa0\x1fΣσ漢🙂&")

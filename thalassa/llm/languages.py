@@ -3,17 +3,17 @@
 A text becomes a vector of its letter trigrams, weighted by TF-IDF and
 normalised.  Each language has several centroids, found by spherical k-means,
 since texts in one language differ by kind.  The language of the centroid with
-the greatest cosine wins, and texts that are too far from all are rejected as
-``und``.
+the greatest cosine wins.  Its answer is ``rejected`` if the text is farther from
+it than nearly all texts that the language was learnt from.
 
 The document frequencies count every text that may be learnt from.  The
 centroids are fitted on a bounded sample per language, each language in a task
 of its own.
 
-Defined results: NULL text, text without letters and text rejected by distance
-get ``und``; the first two score 0.  Ties go to the language first in
+Defined results: NULL text and text without letters get ``und``, score 0 and are
+rejected; a text rejected by distance keeps its nearest language.  Ties go to the language first in
 alphabetical order.  Repeated rows get equal results.  Other columns are not
-read.  With nothing to learn from, every text is ``und``.
+read.  With nothing to learn from, every text is ``und`` and rejected.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ HELD_OUT = (3, 1)
 TRAINING_TEXTS = 1_500
 CENTROIDS = 4
 ROUNDS = 12
+# Share of a language's own texts that may lie beyond its distance limit.
+BEYOND_LIMIT = 0.005
 
 DIMENSIONS = 1 << 13
 # Texts scored at once, and bytes of a text counted at once.
@@ -85,27 +87,30 @@ def cluster(vectors: np.ndarray, most: int = CENTROIDS, rounds: int = ROUNDS) ->
 
 @dataclass
 class LanguageModel:
-    """Centroids of all languages; row ``i`` of ``centroids`` belongs to ``languages[i]``."""
+    """Centroids of all languages; row ``i`` of ``centroids`` belongs to ``languages[i]``,
+    whose texts have at least the cosine ``limits[i]`` to their nearest centroid."""
 
     idf: np.ndarray
     languages: list[str]
     centroids: np.ndarray
-    least_similarity: float = 0.0
+    limits: np.ndarray
 
-    def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and cosine similarity of each text."""
+    def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language and cosine similarity of each text, and whether it is rejected."""
         names: list[str] = []
-        scores: list[np.ndarray] = []
+        scores: list[np.ndarray] = [np.zeros(0)]
+        rejected: list[np.ndarray] = [np.zeros(0, dtype=bool)]
         for at in range(0, len(texts) if self.languages else 0, BLOCK_TEXTS):
             vectors = text_vectors(texts[at : at + BLOCK_TEXTS], self.idf)
             similarity = vectors @ self.centroids.T
-            best = similarity.max(axis=1)
-            rejected = ~vectors.any(axis=1) | (best < self.least_similarity)
-            names += [UNKNOWN if r else self.languages[k] for r, k in zip(rejected, similarity.argmax(axis=1))]
+            nearest, best = similarity.argmax(axis=1), similarity.max(axis=1)
+            unknown = ~vectors.any(axis=1)
+            names += [UNKNOWN if u else self.languages[k] for u, k in zip(unknown, nearest)]
             scores.append(np.clip(best, 0, 1))
+            rejected.append(unknown | (best < self.limits[nearest]))
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        return names, np.concatenate(scores) if scores else np.zeros(0)
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
+        return names, np.concatenate(scores), np.concatenate(rejected)
 
 
 def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
@@ -129,7 +134,7 @@ def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     return int(frequency[-1]), frequency[:-1]
 
 
-def train_languages(docs: DataFrame, least_similarity: float = 0.0) -> LanguageModel:
+def train_languages(docs: DataFrame) -> LanguageModel:
     """Learn from the texts of ``docs`` (``doc_id, text, lang``) whose language is known."""
     known = docs.select("doc_id", "text", "lang").where("lang is not null")
     total, frequency = document_frequencies(known)
@@ -144,37 +149,35 @@ def train_languages(docs: DataFrame, least_similarity: float = 0.0) -> LanguageM
         )
         vectors = vectors[vectors.any(axis=1)]
         rows = cluster(vectors) if len(vectors) else vectors
-        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": [row.tobytes() for row in rows]})
+        limit = float(np.quantile((vectors @ rows.T).max(axis=1), BEYOND_LIMIT)) if len(vectors) else 0.0
+        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": [row.tobytes() for row in rows], "limit": limit})
 
     ship_code()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")] if shares else F.lit(0.0)
-    fitted = known.where(place < share).groupBy("lang").applyInPandas(fit, "lang string, centroid binary").collect()
-    fitted = sorted((row["lang"], bytes(row["centroid"])) for row in fitted)
-    centroids = [np.frombuffer(centroid, dtype=np.float32) for _, centroid in fitted]
+    fitted = known.where(place < share).groupBy("lang").applyInPandas(fit, "lang string, centroid binary, limit double").collect()
+    fitted = sorted((row["lang"], bytes(row["centroid"]), row["limit"]) for row in fitted)
+    centroids = [np.frombuffer(centroid, dtype=np.float32) for _, centroid, _ in fitted]
     matrix = np.stack(centroids) if centroids else np.zeros((0, DIMENSIONS), dtype=np.float32)
-    return LanguageModel(idf, [lang for lang, _ in fitted], matrix, least_similarity)
+    return LanguageModel(idf, [lang for lang, _, _ in fitted], matrix, np.array([limit for _, _, limit in fitted]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document ``held_out``, ``lang_pred`` and the cosine ``score`` behind it."""
+    """Per document ``held_out``, ``lang_pred``, the cosine ``score`` behind it and ``rejected``."""
     modulus, remainder = HELD_OUT
 
     def identify(texts: pd.Series) -> pd.DataFrame:
-        names, scores = model.identify(texts.tolist())
-        return pd.DataFrame({"lang_pred": names, "score": scores.astype(float)})
+        names, scores, rejected = model.identify(texts.tolist())
+        return pd.DataFrame({"lang_pred": names, "score": scores.astype(float), "rejected": rejected})
 
     ship_code()
-    found = F.pandas_udf(identify, "lang_pred string, score double")(F.col("text"))
+    found = F.pandas_udf(identify, "lang_pred string, score double, rejected boolean")(F.col("text"))
     held_out = (id_remainder(F.col("doc_id"), modulus) == remainder).alias("held_out")
     return docs.select("doc_id", held_out, found.alias("found")).select("doc_id", "held_out", "found.*")
 
 
 def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every text of the ``documents`` table.
-
-    Nothing but a text without letters is rejected: any distance is accepted.
-    """
+    """The language of every text of the ``documents`` table."""
     docs = read_table(spark, data_dir, "documents")
     modulus, remainder = HELD_OUT
     return identify_languages(docs, train_languages(docs.where(id_remainder(F.col("doc_id"), modulus) != remainder)))
