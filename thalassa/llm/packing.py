@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thalassa.llm.token_ids import LibraryEncoder, text_slices, tokenizer_path
+from thalassa.llm.token_ids import kept_encoder, text_slices, tokenizer_path
 from thalassa.session import ship_code
 from thalassa.sources.catalog import read_table
 
@@ -151,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> Dat
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LibraryEncoder(tokenizer)
+        encoder = kept_encoder(tokenizer)
         end = end_id.to_bytes(4, "little")
         packer = TierPacker(TaskContext.get().partitionId() << 40)
 

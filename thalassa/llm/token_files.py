@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thalassa.llm.token_ids import LibraryEncoder, text_slices, tokenizer_path
+from thalassa.llm.token_ids import SHORT_SLICE_CHARS, kept_encoder, text_slices, tokenizer_path
 from thalassa.session import checkpoint_root, ship_code
 from thalassa.sources.catalog import read_table
 
@@ -122,7 +122,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LibraryEncoder(tokenizer)
+        encoder = kept_encoder(tokenizer)
         end = end_id.to_bytes(ID_BYTES, "little")
         part = TaskContext.get().partitionId()
         path = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex}.zst"
@@ -130,7 +130,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         writer = None
         for batch in batches:
             ids = iter(batch.column(0).to_pylist())
-            for texts in text_slices(batch.column(1).to_pylist()):
+            for texts in text_slices(batch.column(1).to_pylist(), SHORT_SLICE_CHARS):
                 writer = writer or TokenFileWriter(system.open_output_stream(local, compression=None))
                 for tokens, doc_id in zip(encoder.encode(texts), ids):
                     writer.add(doc_id, tokens + end)

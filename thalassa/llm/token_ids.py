@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,16 @@ SPACES_IN_A_ROW = f"[{SPACE}]{{2}}"
 
 # Characters of text worked on at once.
 SLICE_CHARS = 4_000_000
+SHORT_SLICE_CHARS = 1_000_000
 # Memory for remembered pieces, which start anew beyond it, and what each
 # takes besides its characters and ids.
 MEMORY_BYTES = 96 << 20
 PIECE_OVERHEAD = 190
-# Pieces given to the library as one text.
+# Pieces given to the library as one text, and texts given to it at once.
 JOINED_PIECES = 100
+JOINED_TEXTS = 200
+# Where a Python worker keeps its encoders, by tokenizer file.
+KEPT_ENCODERS = "thalassa_kept_encoders"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,14 +42,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """The texts in order, NULL as empty, in lists of bounded total length."""
+def text_slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """The texts in order, NULL as empty, in lists of about ``chars`` characters."""
     part: list[str] = []
     size = 0
     for text in texts:
         part.append(text or "")
         size += len(part[-1])
-        if size >= SLICE_CHARS:
+        if size >= chars:
             yield part
             part, size = [], 0
     if part:
@@ -96,7 +102,7 @@ class PieceMemory:
         words = pc.split_pattern(column, " ")
         coded = words.values.dictionary_encode()
         word, borders = coded.indices.to_numpy().copy(), words.offsets.to_numpy()
-        pieces = coded.dictionary.to_pylist()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # quicker than to_pylist
         if self.spaced:  # only the first word of a text has no space before it
             first = [pieces[i] for i in word[borders[:-1]]]
             word[borders[:-1]] = len(pieces) + np.arange(len(first))
@@ -147,5 +153,19 @@ class LibraryEncoder(PieceMemory):
         return out
 
     def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return (np.array(e.ids, dtype="<u4") for e in encoded)
+        for at in range(0, len(texts), JOINED_TEXTS):
+            encoded = self.tokenizer.encode_batch_fast(texts[at : at + JOINED_TEXTS], add_special_tokens=False)
+            yield from (np.array(e.ids, dtype="<u4") for e in encoded)
+
+
+def kept_encoder(path: str) -> LibraryEncoder:
+    """The encoder of a tokenizer file, with the pieces it remembers.
+
+    It stays in the Python worker for the next task.  Functions that Spark ships
+    to a worker find their module anew in each task, so the encoder is held by a
+    module of its own.
+    """
+    kept = vars(sys.modules.setdefault(KEPT_ENCODERS, ModuleType(KEPT_ENCODERS)))
+    if path not in kept:
+        kept[path] = LibraryEncoder(path)
+    return kept[path]
