@@ -291,6 +291,35 @@ def test_classifiers_on_held_out_texts():
     assert [s >= quality.THRESHOLD for s in network.scores(iter(texts[400:]))] == [not poor for _, poor in rows[400:]]
 
 
+def test_naming_a_group_is_not_toxic(monkeypatch):
+    """Training texts in which toxicity and one group go together must not turn the term into a sign of it."""
+    # Made-up words; "grobble" stands for insults.
+    random.seed(9)
+    plain = "lorem ipsum dolor sit amet elit sed tempor magna aliqua".split()
+
+    def text(*more):
+        words = random.choices(plain, k=30) + list(more)
+        random.shuffle(words)
+        return " ".join(words)
+
+    labels = [i % 4 == 0 for i in range(600)]
+    texts = [text("muslim", *["grobble"] * (random.random() < 0.9)) if toxic else text() for toxic in labels]
+    neutral = [text("muslim") for _ in range(200)]
+
+    def flagged():
+        model = toxicity.fit_toxicity(texts, [int(toxic) for toxic in labels])
+        return sum(model.score(t) >= toxicity.THRESHOLD for t in neutral)
+
+    assert flagged() == 0
+    monkeypatch.setattr(toxicity, "COUNTERFACTUAL", 0.0)
+    assert flagged() > 100
+
+
+def test_texts_without_letters_have_no_language():
+    model = languages.LanguageModel(np.ones(languages.DIMENSIONS, np.float32), ["en"], np.ones((1, languages.DIMENSIONS), np.float32), np.zeros(1))
+    assert model.identify(["½ ² ① Ⅷ 12 _ !", None, "", "½ a", "漢"])[0] == ["und", "und", "und", "en", "en"]
+
+
 def test_gradients_of_the_passage_network():
     network = quality.PassageNetwork()
     random_numbers = np.random.default_rng(1)

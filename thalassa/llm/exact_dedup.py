@@ -7,10 +7,11 @@ collapse in the map tasks already, which keeps a group with a large share of
 all rows from landing in one task.
 
 Defined results: NULL text counts as empty, and empty texts are equal.  Rows
-that repeat a ``doc_id`` and its text are one document and share one verdict.
-A NULL ``doc_id`` stays only where no copy has an id.  Other columns are
-neither read nor changed, whatever their names; an empty table gives an empty
-result.
+that repeat a ``doc_id`` and its text share one verdict in :func:`copy_groups`,
+and one of them stays in :func:`drop_copies`.  A NULL ``doc_id`` stays only where
+no copy has an id.  Different texts under one id are told apart.  Other columns
+are neither read nor changed, whatever their names; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thalassa.session import stored
 from thalassa.sources.catalog import read_table
 
 # Runs that are not a single space already; those need no replacement.
@@ -49,15 +51,30 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``, all columns as they were."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped_doc_id"))
-    return docs.join(ids, docs["doc_id"] == ids["_dropped_doc_id"], "left_anti")
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """A stored copy of ``docs`` whose rows have a number of their own, and the
+    name of its column.  Ids may repeat or be missing, these numbers do not."""
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "documents"), key
+
+
+def without_rows(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``key`` is in the only column of ``dropped``, nor the key itself."""
+    return rows.join(dropped.toDF(key), key, "left_anti").drop(key)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, the one with the smallest id."""
-    return drop_documents(docs, copy_groups(docs).where(~F.col("kept")))
+    """``docs`` with exactly one row of each group of equal texts, the one with the smallest id.
+
+    A row with an id goes before one without, and of rows that repeat an id and
+    its text the first stays.
+    """
+    rows, key = with_row_keys(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(key).alias("row"))
+    copies = copy_groups(rows.select(place.alias("doc_id"), "text")).where(~F.col("kept"))
+    return without_rows(rows, key, copies.select("doc_id.row"))
 
 
 def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ read.  With nothing to learn from, every text is ``und`` and rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -47,7 +46,6 @@ DIMENSIONS = 1 << 13
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 1 << 20
 
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII other than letters separates words; bytes beyond ASCII count as letters.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -55,7 +53,7 @@ LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(25
 def trigram_counts(text: str | None) -> np.ndarray:
     """How often each trigram slot occurs in a whole text; zero without letters."""
     counts = np.zeros(DIMENSIONS, dtype=np.float32)
-    if not text or not LETTER.search(text):
+    if not text or not any(map(str.isalpha, text)):
         return counts
     data = np.frombuffer(b" " + text.lower().encode().translate(LETTERS_ONLY) + b" ", dtype=np.uint8)
     for at in range(0, len(data) - 2, BLOCK_BYTES):

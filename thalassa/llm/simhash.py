@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thalassa.llm.components import smallest_reachable
-from thalassa.llm.exact_dedup import drop_documents
+from thalassa.llm.exact_dedup import with_row_keys, without_rows
 from thalassa.session import checkpoint_root, ship_code
 from thalassa.sources.catalog import read_table
 
@@ -140,8 +140,14 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    return drop_documents(docs, near_copies(docs).where("doc_id != component_id"))
+    """``docs`` with exactly one row of each group of near copies, the first of the table.
+
+    Rows are told apart by numbers of their own, so repeated and missing ids do
+    no harm.
+    """
+    rows, key = with_row_keys(docs)
+    groups = near_copies(rows.select(F.col(key).alias("doc_id"), "text"))
+    return without_rows(rows, key, groups.where("doc_id != component_id").select("doc_id"))
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
