@@ -17,12 +17,15 @@ collected.  Everything else is one lazy plan.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thalassa.functions.text import decode_hex_text, null_like_loose
-from thalassa.operators.dedup import keep_latest_observation
+from thalassa.operators.dedup import (first_per_key, keep_latest_observation, latest_observation_order,
+                                      nans_to_nulls)
 from thalassa.operators.quality import sparse_columns
 from thalassa.operators.reshape import (CATEGORY_COLUMNS, fit_categories, one_hot, one_hot_report,
                                         unique_names)
@@ -120,6 +123,39 @@ def cleaned_join(profiles: DataFrame, meta: DataFrame, measurements: DataFrame |
     return b.join(ms, cond, "left").select(*out)
 
 
+def latest_observations(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None,
+                        columns: Collection[str] | None = None) -> DataFrame:
+    """:func:`keep_latest_observation` of :func:`cleaned_join`, in all ``columns`` or those named.
+
+    The join pairs every version of a profile with every metadata row of its
+    float and every copy of its levels.  Each part of the order that picks a row
+    looks at one of the three tables, so the row picked is made of the first row
+    of each.  The tables are therefore cut down before they are joined: no text is
+    shuffled once per level, and the joined rows are not sorted again.
+    """
+    names = joined_names(profiles, meta, measurements)
+    if columns is not None:
+        names = [n for n in names if n[2] in columns]
+
+    def latest(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
+        raw = [_q(k).alias(f"__{k}") for k in keys]
+        own = [(decode_hex_text(_q(c)) if isinstance(df.schema[c].dataType, T.StringType) else _q(c)).alias(u)
+               for t, c, u in names if t == table]
+        rows = df.select(*raw, *own)
+        marks = [f"__{k}" for k in keys]
+        return nans_to_nulls(first_per_key(rows, marks, latest_observation_order(rows, marks)))
+
+    out = latest(profiles, "profiles", PROFILE_KEY).join(latest(meta, "meta", [FLOAT_KEY]), f"__{FLOAT_KEY}", "left")
+    if measurements is not None:
+        # Levels are dealt out once, by what both the choice of a row and the join need.
+        levels = latest(measurements.repartition(*PROFILE_KEY), "measurements", [*PROFILE_KEY, "n_levels"])
+        out = out.join(levels.hint("merge"), [f"__{k}" for k in PROFILE_KEY], "left")
+    out = out.select(*[_q(u) for _, _, u in names])
+    # Platform names that are equal only once they are cleaned stand for one float.
+    platforms = profiles.select(_q(FLOAT_KEY).alias("raw")).distinct().groupBy(decode_hex_text(F.col("raw"))).count()
+    return out if platforms.where("count > 1").isEmpty() else keep_latest_observation(out)
+
+
 def training_validity(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
     """Share of meaningful values in each text column of :func:`cleaned_join`.
 
@@ -164,9 +200,8 @@ def training_validity(profiles: DataFrame, meta: DataFrame, measurements: DataFr
 def training_rows(profiles: DataFrame, meta: DataFrame, measurements: DataFrame | None) -> DataFrame:
     """Model-ready rows before encoding: one latest observation per float,
     cycle and level, over the cleaned join."""
-    joined = cleaned_join(profiles, meta, measurements)
-    cols = [c for c in TRAINING_ROW_COLUMNS if c in joined.columns]
-    return keep_latest_observation(joined.select(*[_q(c) for c in cols]))
+    rows = latest_observations(profiles, meta, measurements, TRAINING_ROW_COLUMNS)
+    return rows.select(*[_q(c) for c in TRAINING_ROW_COLUMNS if c in rows.columns])
 
 
 def training_view(profiles: DataFrame, meta: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -210,11 +245,11 @@ class TrainingTable:
         if not measured or measured[0]["total"] == 0:
             raise ValueError("the training join returned no rows")
         self.dropped = [r["column_name"] for r in measured if r["valid_pct"] < min_valid_pct]
-        joined = cleaned_join(profiles, meta, measurements)
-        kept = joined.select(*[_q(c) for c in joined.columns if c not in self.dropped])
+        names = [name for _, _, name in joined_names(profiles, meta, measurements)]
+        kept = latest_observations(profiles, meta, measurements, [c for c in names if c not in self.dropped])
         # The deduplicated rows feed both the category fit, which reads only
         # the category columns, and the export.
-        self.rows = stored(keep_latest_observation(kept), "training_rows")
+        self.rows = stored(kept, "training_rows")
         wanted = categories if categories is not None else CATEGORY_COLUMNS
         self.encoded = [c for c in wanted if c in self.rows.columns]
         self.categories = fit_categories(self.rows, self.encoded)
