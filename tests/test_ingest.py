@@ -6,9 +6,12 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from conftest import data_dir
+from pyspark.errors import StreamingQueryException
 
-from thalassa.plans import ingest
+from thalassa.operators.quality import count_differences
+from thalassa.plans import ingest, store
 from thalassa.sources import catalog as cat
 from thalassa.streaming import ingest_stream as st
 
@@ -99,3 +102,40 @@ def test_merge_again_changes_nothing(spark):
     merged = load.headers("prof")
     again = ingest.upsert_headers(merged, load.decoded, "prof")
     assert _rows(again) == _rows(merged)
+
+
+class StoppedInside(st.StreamState):
+    """Breaks off in the second batch, when everything but its ledger is written."""
+
+    def _write(self, df, name, seq):
+        if name == "ledger" and seq >= st.SEQ_PER_BATCH:
+            raise InterruptedError("stopped inside a batch")
+        super()._write(df, name, seq)
+
+
+def test_stream_stopped_inside_a_batch_repeats_and_loses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(st, "CHUNKS_APART", 2)  # the ledger is written whole after the second batch
+    folder, scratch = data_dir("sf0.001"), tempfile.mkdtemp(prefix="ingest-test-")
+    listing = cat.read_table(spark, folder, "nc_files")
+    listing.repartition(3, "path").write.parquet(f"{scratch}/arriving")
+    tables = {n: cat.read_table(spark, folder, n) for n in store.STORED_TABLES}
+    store.create_store(tables, f"{scratch}/store", buckets=4)
+
+    def run(state):
+        source = st.listing_stream(spark, f"{scratch}/arriving", max_files=1)
+        st.start(spark, source, state, f"{scratch}/checkpoint", continuous=False).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run(StoppedInside(spark, f"{scratch}/state", tables["processedfiles"]))
+    state = st.StreamState(spark, f"{scratch}/state", tables["processedfiles"])
+    assert len(state.chunks("decoded")) == 2 and len(state.chunks("ledger")) == 1
+    first = st.fold_into_store(spark, state, store.FloatStore(spark, f"{scratch}/store"), f"{scratch}/store-1")
+    run(state)
+    assert len(state.chunks("ledger")) == 3 and len(state.chunks("ledger_so_far")) == 1
+    folded = st.fold_into_store(spark, state, first, f"{scratch}/store-2")
+
+    once = ingest.ArchiveLoad(spark, listing, tables["processedfiles"], tables, f"{scratch}/once").write_all()
+    for name in store.STORED_TABLES:
+        for other in (folded.read(name), *([state.ledger_now()] if name == "processedfiles" else [])):
+            found = count_differences(other, spark.read.parquet(once[name]), ["last_updated", "processed_at"]).first()
+            assert found["rows_left"] > 0 and found["only_left"] == found["only_right"] == 0, name

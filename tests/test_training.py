@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
 
+from thalassa.operators.dedup import keep_latest_observation
 from thalassa.plans import training
 
 LOOSE = {"", "0", "0.0", "n/a", "none", "nan", "not specified"}
@@ -131,3 +132,21 @@ def test_export_shape_and_indicator_groups(spark):
         total = sum((F.col(f"`{c}`") for c in cols), F.lit(0))
         assert table.where(total != 1).count() == 0
     assert table.count() == training.training_rows_job(spark, folder).count()
+
+
+def test_cutting_tables_down_first_picks_the_same_rows(spark):
+    """Against the choice among all joined rows, with ties, NaN and hex-encoded names that clean to one float."""
+    profiles = spark.createDataFrame(
+        [("f", 1, 2.0, "b"), ("f", 1, 2.0, "a"), ("f", 1, float("nan"), "0"), ("f", 2, None, "\\x41"), ("\\x66", 1, 3.0, "z"), ("g", 1, 1.0, "c")],
+        "platform_number string, cycle_number int, juld double, direction string")
+    meta = spark.createDataFrame([("f", "t2", 1), ("f", "t1", 2), ("\\x66", "t3", 3)], "platform_number string, platform_type string, juld int")
+    levels = spark.createDataFrame(
+        [("f", 1, 0, 5.0, None, "2"), ("f", 1, 0, 5.0, 1.0, "1"), ("f", 1, 0, 5.0, 1.0, "0"), ("f", 1, 1, float("nan"), 1.0, "1"),
+         ("\\x66", 1, 0, 9.0, 9.0, "9"), ("f", 9, 0, 1.0, 1.0, "1")],
+        "platform_number string, cycle_number int, n_levels long, pres double, temp double, pres_qc string")
+    for some in (profiles, profiles.where("platform_number in ('f', 'g')")):
+        for parts in ((some, meta, levels), (some, meta, None)):
+            expected = keep_latest_observation(training.cleaned_join(*parts))
+            got = training.latest_observations(*parts)
+            assert got.columns == expected.columns
+            assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))

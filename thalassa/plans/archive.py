@@ -8,7 +8,7 @@ by default any folder named ``<kind>_files`` is a kind folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +48,14 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_archive(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT,
-                    kinds: Sequence[str] = ar.KINDS) -> DataFrame:
-    """Every candidate file of the given kinds decoded."""
+                    kinds: Sequence[str] = ar.KINDS, variables: Collection[str] | None = None) -> DataFrame:
+    """Every candidate file of the given kinds decoded, with all variables or those named."""
     files = candidates(_listing(spark, data_dir), root, with_content=True)
-    return ar.decode_files(files.where(F.col("kind").isin(list(kinds))))
+    return ar.decode_files(files.where(F.col("kind").isin(list(kinds))), variables)
+
+
+def _names(*columns: Sequence[tuple[str, str]]) -> set[str]:
+    return {name for some in columns for name, _ in some}
 
 
 def scan_nc_folders_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
@@ -77,12 +81,12 @@ def archive_catalog_job(spark: SparkSession, data_dir: str, root: str | None = A
 
 def archive_dimensions_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Named dimensions of every readable file."""
-    return ar.archive_dimensions(decoded_archive(spark, data_dir, root))
+    return ar.archive_dimensions(decoded_archive(spark, data_dir, root, variables=()))
 
 
 def archive_global_attributes_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Global attributes of every readable file."""
-    return ar.archive_global_attributes(decoded_archive(spark, data_dir, root))
+    return ar.archive_global_attributes(decoded_archive(spark, data_dir, root, variables=()))
 
 
 def quarantine_bad_files_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
@@ -90,46 +94,54 @@ def quarantine_bad_files_job(spark: SparkSession, data_dir: str, root: str | Non
     to an errors table kept apart from the loaded tables."""
     ledger = read_table(spark, data_dir, "processedfiles")
     files = ar.unseen_files(candidates(_listing(spark, data_dir), root, with_content=True), ledger)
-    bad = ar.quarantine(ar.decode_files(files))
+    bad = ar.quarantine(ar.decode_files(files, variables=()))
     out = new_output_path(spark, "errors")
     bad.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+def _record_headers(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    return rec.record_headers(decoded_archive(spark, data_dir, root, PROFILE_KINDS, _names(rec.RECORD_COLUMNS)))
+
+
+def _file_scalars(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    return rec.file_scalars(decoded_archive(spark, data_dir, root, ["meta"], _names(rec.META_SCALAR_COLUMNS)))
+
+
 def record_headers_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """One cleaned header row per profile record of prof and sprof files."""
-    return rec.record_headers(decoded_archive(spark, data_dir, root, PROFILE_KINDS))
+    return _record_headers(spark, data_dir, root)
 
 
 def keep_last_in_file_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Per profile file, the last header record of each float and cycle."""
-    return keep_last_in_file(rec.record_headers(decoded_archive(spark, data_dir, root, PROFILE_KINDS)))
+    return keep_last_in_file(_record_headers(spark, data_dir, root))
 
 
 def sampling_summary_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Short label of each profile record's vertical sampling scheme."""
-    return rec.sampling_summaries(rec.record_headers(decoded_archive(spark, data_dir, root, PROFILE_KINDS)))
+    return rec.sampling_summaries(_record_headers(spark, data_dir, root))
 
 
 def file_scalars_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Header row of each meta file."""
-    return rec.file_scalars(decoded_archive(spark, data_dir, root, ["meta"]))
+    return _file_scalars(spark, data_dir, root)
 
 
 def parse_calibration_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Named calibration coefficients of each meta file."""
-    return rec.calibration_coefficients(rec.file_scalars(decoded_archive(spark, data_dir, root, ["meta"])))
+    return rec.calibration_coefficients(_file_scalars(spark, data_dir, root))
 
 
 def equation_type_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Class of each meta file's calibration equation."""
-    return rec.equation_types(rec.file_scalars(decoded_archive(spark, data_dir, root, ["meta"])))
+    return rec.equation_types(_file_scalars(spark, data_dir, root))
 
 
 def widen_calibration_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Meta header rows with one double column per calibration coefficient,
     replacing the coefficient text; the equation text becomes its class."""
-    decoded = decoded_archive(spark, data_dir, root, ["meta"])
+    decoded = decoded_archive(spark, data_dir, root, ["meta"], _names(rec.META_SCALAR_COLUMNS))
     keys = rec.fit_calibration_keys(decoded)
     columns = rec.META_SCALAR_COLUMNS
     rows = rec.header_rows(decoded, columns, kinds=["meta"], present_col="__present")
@@ -139,7 +151,8 @@ def widen_calibration_job(spark: SparkSession, data_dir: str, root: str | None =
 
 def explode_levels_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """One row per depth level of every profile record of prof and sprof files."""
-    levels = rec.explode_levels(decoded_archive(spark, data_dir, root, PROFILE_KINDS))
+    names = _names(rec.LEVEL_KEY_COLUMNS, rec.LEVEL_COLUMNS)
+    levels = rec.explode_levels(decoded_archive(spark, data_dir, root, PROFILE_KINDS, names))
     return levels.drop("kind", "filename")
 
 
@@ -163,7 +176,8 @@ def flat_measurements(decoded: DataFrame) -> DataFrame:
 def flat_measurement_export_job(spark: SparkSession, data_dir: str, root: str | None = ANY_ROOT) -> DataFrame:
     """Flatten prof and sprof files into measurement rows and write them as
     one CSV dataset with a header; returns the rows read back from Parquet."""
-    flat = flat_measurements(decoded_archive(spark, data_dir, root, PROFILE_KINDS))
+    names = _names(FLAT_RECORD_COLUMNS, rec.LEVEL_COLUMNS)
+    flat = flat_measurements(decoded_archive(spark, data_dir, root, PROFILE_KINDS, names))
     out = new_output_path(spark, "flat_measurements")
     flat.write.mode("overwrite").parquet(f"{out}/parquet")
     stored = spark.read.parquet(f"{out}/parquet")

@@ -53,8 +53,12 @@ def _q(name: str) -> Column:
 
 
 def split_by_ledger(cands: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(seen, unseen) candidates by exact base-name match with the ledger."""
-    names = ledger.select("filename").where(F.col("filename").isNotNull()).distinct()
+    """(seen, unseen) candidates by exact base-name match with the ledger.
+
+    The ledger is first cut down to the names of candidates.  Where these are
+    few, as in a batch of new files, that is a scan without a shuffle or sort.
+    """
+    names = ledger.select("filename").join(cands.select("filename"), "filename", "left_semi").distinct()
     return cands.join(names, "filename", "left_semi"), cands.join(names, "filename", "left_anti")
 
 
@@ -110,11 +114,15 @@ def loaded_names(decoded: DataFrame) -> DataFrame:
     return ar.readable(decoded).select("filename").distinct()
 
 
+def new_entries(ledger: DataFrame, decoded: DataFrame, processed_at: dt.datetime) -> DataFrame:
+    """Ledger entries for the loaded files that it does not name yet."""
+    return loaded_names(decoded).join(ledger.select("filename"), "filename", "left_anti").select(
+        "filename", F.lit(processed_at).cast("timestamp").alias("processed_at"))
+
+
 def ledger_after(ledger: DataFrame, decoded: DataFrame, processed_at: dt.datetime) -> DataFrame:
     """Earlier entries unchanged plus one per newly loaded base name."""
-    new = loaded_names(decoded).join(ledger.select("filename"), "filename", "left_anti").select(
-        "filename", F.lit(processed_at).cast("timestamp").alias("processed_at"))
-    return ledger.select("filename", "processed_at").unionByName(new)
+    return ledger.select("filename", "processed_at").unionByName(new_entries(ledger, decoded, processed_at))
 
 
 # --------------------------------------------------------------- headers
@@ -141,13 +149,24 @@ def evolved_schema(table: DataFrame, decoded: DataFrame, kind: str) -> list[tupl
     return mg.evolved_columns(table.schema, incoming)
 
 
-def upsert_headers(table: DataFrame, decoded: DataFrame, kind: str,
-                   processed_at: dt.datetime | None = None, fitted: dict | None = None) -> DataFrame:
-    """Merge the headers of loaded ``kind`` files into ``table`` by key."""
+def only_chosen(rows: DataFrame, chosen: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``chosen`` records (``path``, keys, ``file_date_update``), to be
+    applied from the oldest file to the newest; all rows if none are given."""
+    if chosen is None:
+        return rows
+    dates = chosen.select("path", *keys, "file_date_update")
+    return rows.join(dates, ["path", *keys]).withColumn("filename", F.concat_ws(" ", "file_date_update", "filename"))
+
+
+def upsert_headers(table: DataFrame, decoded: DataFrame, kind: str, processed_at: dt.datetime | None = None,
+                   fitted: dict | None = None, chosen: DataFrame | None = None) -> DataFrame:
+    """Merge the headers of loaded ``kind`` files into ``table`` by key, all or
+    those of ``chosen`` records."""
     name = HEADER_TABLE[kind]
     keys = cat.KEYS[name]
     fitted = fitted or {}
     updates, incoming = header_updates(decoded, kind, fitted.get(kind), fitted.get("calibration"))
+    updates = only_chosen(updates, chosen, keys)
     columns = mg.evolved_columns(table.schema, incoming)
     start = keep_latest(table, keys, version=cat.VERSION_COLUMN[name], observed="juld")
     merged = mg.merge(mg.base_rows(start, columns), mg.update_rows(updates, columns), keys, columns)
@@ -156,10 +175,12 @@ def upsert_headers(table: DataFrame, decoded: DataFrame, kind: str,
     return merged
 
 
-def upsert_levels(measurements: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Merge the levels of loaded prof and sprof files into measurements."""
+def upsert_levels(measurements: DataFrame, decoded: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Merge the levels of loaded prof and sprof files into measurements, all or
+    those of ``chosen`` records."""
     keys = cat.KEYS["measurements"]
     levels = rec.explode_levels(decoded, kinds=list(LEVEL_KIND_RANK), present_col=mg.PRESENT)
+    levels = only_chosen(levels, chosen, cat.KEYS["profiles"])
     columns = mg.evolved_columns(measurements.schema, rec.LEVEL_KEY_COLUMNS + [("n_levels", "bigint")]
                                  + rec.LEVEL_COLUMNS)
     rank = F.when(F.col("kind") == "sprof", LEVEL_KIND_RANK["sprof"]).otherwise(LEVEL_KIND_RANK["prof"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +15,14 @@ from thalassa.operators import quality as q
 from thalassa.operators.dedup import keep_latest, nan_to_null, stale_rows
 from thalassa.operators.ordering import first_rows_numbered, number_rows
 from thalassa.operators.reshape import union_by_name
+from thalassa.plans.training import training_view_sql
 from thalassa.session import new_output_path, use_utc
 from thalassa.sources import catalog as cat
 
 NUMBERED_DUMP_LIMIT = 50
 RECENT_FILES_LIMIT = 50
 PREVIEW_ROWS = 200
-CATALOG_DATABASE = "ocean"
+CATALOG_PREFIX = "ocean"
 
 
 def _q(name: str) -> Column:
@@ -51,42 +53,35 @@ def list_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.list_columns(spark, _tables(spark, data_dir, cat.LANDED_TABLES))
 
 
-TRAINING_VIEW_SQL = """
-SELECT p.platform_number, p.cycle_number, p.latitude, p.longitude, p.direction, p.juld,
-       m.platform_type, m.project_name, m.pi_name,
-       ms.temp AS target_temperature, ms.pres AS pressure, ms.psal AS salinity
-FROM {db}.profiles p
-JOIN {db}.meta m ON p.platform_number = m.platform_number
-JOIN {db}.measurements ms ON p.platform_number = ms.platform_number AND p.cycle_number = ms.cycle_number
-WHERE p.latitude IS NOT NULL AND NOT isnan(p.latitude)
-  AND p.longitude IS NOT NULL AND NOT isnan(p.longitude)
-  AND ms.temp IS NOT NULL AND NOT isnan(ms.temp)
-  AND ms.pres IS NOT NULL AND NOT isnan(ms.pres)
-"""
+def catalog_database(data_dir: str) -> str:
+    """The database in which a data set is registered; every data set has its own."""
+    return f"{CATALOG_PREFIX}_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def register_catalog(spark: SparkSession, data_dir: str, database: str = CATALOG_DATABASE) -> list[str]:
+def register_catalog(spark: SparkSession, data_dir: str, database: str) -> list[str]:
     """Register the data set's tables as external tables of ``database`` and
-    define the training view over them.  Dropping an external table only
-    forgets its metadata; its files stay."""
+    define the training view over them.  Tables that the data set has no longer
+    are dropped.  Dropping an external table only forgets its metadata; its
+    files stay."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"DROP VIEW IF EXISTS `{database}`.training_data")
     present = []
     for name in cat.DATASET_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         if not cat.table_exists(spark, data_dir, name):
             continue
         location = cat.table_path(data_dir, name).replace("'", "\\'")
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{location}'")
         present.append(name)
     if {"profiles", "meta", "measurements"} <= set(present):
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.training_data AS "
-                  + TRAINING_VIEW_SQL.format(db=f"`{database}`"))
+        spark.sql(f"CREATE VIEW `{database}`.training_data AS {training_view_sql(f'`{database}`.')}")
     return present
 
 
-def list_tables_job(spark: SparkSession, data_dir: str, database: str = CATALOG_DATABASE) -> DataFrame:
+def list_tables_job(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Tables and views of the data set's catalog in name order, with type."""
     use_utc(spark)
+    database = database or catalog_database(data_dir)
     register_catalog(spark, data_dir, database)
     rows = []
     for t in spark.catalog.listTables(database):

@@ -397,13 +397,19 @@ FROM profiles p LEFT JOIN meta m ON p.platform_number = m.platform_number
 LEFT JOIN measurements ms ON p.platform_number = ms.platform_number AND p.cycle_number = ms.cycle_number
 """
 
-TRAINING_VIEW_SQL = """
+
+def training_view_sql(prefix: str = "") -> str:
+    """SQL of the training view, for tables whose names begin with ``prefix``."""
+    return f"""
 SELECT p.platform_number, p.cycle_number, p.latitude, p.longitude, p.direction, p.juld,
        m.platform_type, m.project_name, m.pi_name,
        ms.temp AS target_temperature, ms.pres AS pressure, ms.psal AS salinity
-FROM profiles p
-JOIN meta m ON p.platform_number = m.platform_number
-JOIN measurements ms ON p.platform_number = ms.platform_number AND p.cycle_number = ms.cycle_number
+FROM {prefix}profiles p
+JOIN {prefix}meta m ON p.platform_number = m.platform_number
+JOIN {prefix}measurements ms ON p.platform_number = ms.platform_number AND p.cycle_number = ms.cycle_number
 WHERE p.latitude IS NOT NULL AND NOT isnan(p.latitude) AND p.longitude IS NOT NULL AND NOT isnan(p.longitude)
   AND ms.temp IS NOT NULL AND NOT isnan(ms.temp) AND ms.pres IS NOT NULL AND NOT isnan(ms.pres)
 """
+
+
+TRAINING_VIEW_SQL = training_view_sql()

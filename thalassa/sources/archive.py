@@ -16,7 +16,7 @@ reading a file and producing its rows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -159,8 +159,11 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 ARROW_DECODED = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in DECODED_SCHEMA.fields])
 
 
-def decode_one(path: str, content: bytes) -> dict:
-    """Decoded fields of one file; unreadable files carry a reason and error."""
+def decode_one(path: str, content: bytes, wanted: Collection[str] | None = None) -> dict:
+    """Decoded fields of one file; unreadable files carry a reason and error.
+
+    ``wanted`` are lower-cased names of variables; the values of others are not
+    decoded and the others left out."""
     try:
         f = nc.parse(content)
     except nc.NetCDFError as e:
@@ -172,6 +175,8 @@ def decode_one(path: str, content: bytes) -> dict:
     joinable = nc.joinable_dimensions(f)
     variables = []
     for i, v in enumerate(f.variables):
+        if wanted is not None and v.name.lower() not in wanted:
+            continue
         is_char = v.nc_type == "char"
         join = is_char and bool(v.dims) and v.dims[-1] in joinable
         variables.append({
@@ -201,17 +206,18 @@ def decode_one(path: str, content: bytes) -> dict:
             "dims": dims, "attributes": attributes, "variables": variables}
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(batches: Iterator[pa.RecordBatch], wanted: Collection[str] | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, DECODE_BATCH_FILES):
             files = batch.slice(start, DECODE_BATCH_FILES).to_pylist()
-            rows = [decode_one(f["path"], f["content"]) | {"kind": f["kind"], "filename": f["filename"]} for f in files]
+            rows = [decode_one(f["path"], f["content"], wanted) | {"kind": f["kind"], "filename": f["filename"]}
+                    for f in files]
             yield pa.RecordBatch.from_pylist(rows, schema=ARROW_DECODED)
 
 
-def decode_files(files: DataFrame) -> DataFrame:
+def decode_files(files: DataFrame, variables: Collection[str] | None = None) -> DataFrame:
     """One decoded row per file of ``files`` (columns ``path``, ``kind``,
-    ``filename`` and ``content``).
+    ``filename`` and ``content``), with all variables or those named in lower case.
 
     Each task decodes the files of its own input split, so decoding is as
     parallel as the listing, and a task holds no more bytes than its split.
@@ -225,7 +231,8 @@ def decode_files(files: DataFrame) -> DataFrame:
     parallelism = spark.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < parallelism:
         files = files.repartition(parallelism)
-    return files.mapInArrow(_decode_batches, DECODED_SCHEMA)
+    wanted = None if variables is None else frozenset(variables)
+    return files.mapInArrow(lambda batches: _decode_batches(batches, wanted), DECODED_SCHEMA)
 
 
 # ------------------------------------------------------------ derived views
