@@ -129,13 +129,18 @@ def test_stream_stopped_inside_a_batch_repeats_and_loses_nothing(spark, monkeypa
         run(StoppedInside(spark, f"{scratch}/state", tables["processedfiles"]))
     state = st.StreamState(spark, f"{scratch}/state", tables["processedfiles"])
     assert len(state.chunks("decoded")) == 2 and len(state.chunks("ledger")) == 1
-    first = st.fold_into_store(spark, state, store.FloatStore(spark, f"{scratch}/store"), f"{scratch}/store-1")
+    start = store.FloatStore(spark, f"{scratch}/store")
+    first = st.fold_into_store(spark, state, start, f"{scratch}/store-1")
     run(state)
     assert len(state.chunks("ledger")) == 3 and len(state.chunks("ledger_so_far")) == 1
-    folded = st.fold_into_store(spark, state, first, f"{scratch}/store-2")
+    folded = st.fold_into_store(spark, state, start, f"{scratch}/store-2")
+    in_steps = st.fold_into_store(spark, state, first, f"{scratch}/store-3")
 
     once = ingest.ArchiveLoad(spark, listing, tables["processedfiles"], tables, f"{scratch}/once").write_all()
-    for name in store.STORED_TABLES:
-        for other in (folded.read(name), *([state.ledger_now()] if name == "processedfiles" else [])):
-            found = count_differences(other, spark.read.parquet(once[name]), ["last_updated", "processed_at"]).first()
+    results = {name: [folded.read(name)] for name in store.STORED_TABLES}
+    results["rtraj"].append(in_steps.read("rtraj"))
+    results["processedfiles"] += [in_steps.read("processedfiles"), state.ledger_now()]
+    for name, tables in results.items():
+        for table in tables:
+            found = count_differences(table, spark.read.parquet(once[name]), ["last_updated", "processed_at"]).first()
             assert found["rows_left"] > 0 and found["only_left"] == found["only_right"] == 0, name
