@@ -262,6 +262,20 @@ def test_license_notices_inside_long_lines():
     assert licenses_in("Released under the MIT License. " * 3) == ["MIT"] * 3
 
 
+def test_short_license_notices():
+    for text, name in {
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: GPL-3.0-or-later\nint x;": "GPL-3.0",
+        "My tool\n\nMIT License\n\nCopyright": "MIT", "Licensed under MIT": "MIT", "License: GPLv3": "GPL-3.0",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": "GPL-3.0",
+        "                                 Apache License\n                           Version 2.0, January 2004\n": "Apache-2.0",
+        "license = BSD-2-Clause": "BSD-2-Clause",
+    }.items():
+        assert licenses_in(text) == [name], text
+    for text in ("The MIT license does not apply.", "Read the license. MIT is a university.", "Our license covers MIT and others",
+                 "SPDX-License-Identifier: BSD-3-Clause-Clear"):
+        assert licenses_in(text) == [], text
+
+
 def test_license_names_decide():
     for kind, name in (("Lesser", "LGPL-3.0"), ("Affero", "AGPL-3.0")):
         assert licenses_in(WRAPPED_GPL.replace("GNU", f"GNU {kind}")) == [name]

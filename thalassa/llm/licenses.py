@@ -13,9 +13,11 @@ version rule a notice out, unless a word is only misspelt.
 Returned are ``doc_id``, ``start`` and ``length`` of the notice in characters,
 its text as ``block``, the ``license``, the ``reduction`` (compressed bytes
 saved, as a share of the compressed notice), ``same_words`` (share of the
-notice's words found in order) and the ``differences``.  Where several notices
-fit the same words, the one with the most words in common is returned; a
-passage that names several licenses gives a row for each.
+notice's words found in order) and the ``differences``.  Candidates are ranked by
+the bytes saved.  Where several fit the same words, the first in that order
+whose wording is confirmed is returned; a passage that names several licenses
+gives a row for each.  Headings and labels of a few words, such as
+``License: MIT``, count where they have their lines to themselves.
 
 Defined results: NULL and empty texts have no notices.  Ties go to the notice
 first in :data:`NOTICES`.  Repeated rows and repeated notices are reported each
@@ -57,8 +59,9 @@ def _gnu_header(name: str, version: str) -> str:
     )
 
 
-def _gnu(name: str, short: str, version: str) -> tuple[str, ...]:
+def _gnu(name: str, short: str, version: str, published: str) -> tuple[str, ...]:
     return (
+        f"{{{name} Version {version}}}, {published}",
         f"This work is licensed under the {{{name}, version {version}}}.",
         _gnu_header(name, version),
         f"Licensed under the {{{short} {version}}}.",
@@ -84,13 +87,14 @@ NOTICES = {
     ),
     "Apache-2.0": (
         "Licensed under the {Apache License, Version 2.0}.",
+        "{Apache License Version 2.0}, January 2004",
         "Licensed under the {Apache License, Version 2.0}; you may not use this file except in compliance with the License.",
     ),
-    "GPL-3.0": _gnu("GNU General Public License", "GPL", "3"),
-    "GPL-2.0": _gnu("GNU General Public License", "GPL", "2"),
-    "LGPL-3.0": _gnu("GNU Lesser General Public License", "LGPL", "3"),
-    "LGPL-2.1": _gnu("GNU Lesser General Public License", "LGPL", "2.1"),
-    "AGPL-3.0": _gnu("GNU Affero General Public License", "AGPL", "3"),
+    "GPL-3.0": _gnu("GNU General Public License", "GPL", "3", "29 June 2007"),
+    "GPL-2.0": _gnu("GNU General Public License", "GPL", "2", "June 1991"),
+    "LGPL-3.0": _gnu("GNU Lesser General Public License", "LGPL", "3", "29 June 2007"),
+    "LGPL-2.1": _gnu("GNU Lesser General Public License", "LGPL", "2.1", "February 1999"),
+    "AGPL-3.0": _gnu("GNU Affero General Public License", "AGPL", "3", "19 November 2007"),
     "BSD-3-Clause": (
         "Licensed under the {BSD 3-Clause License}.",
         f"{BSD_CONDITIONS}.",
@@ -126,6 +130,19 @@ NOTICES = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "All-rights-reserved": ("{All rights reserved}.",),
 }
+# Names that stand alone as a heading.
+HEADINGS = {
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+}
+# Licenses that have no short name.
+UNNAMED = {"All-rights-reserved"}
+# What makes a short name that of another license, such as BSD-3-Clause-Clear.
+LONGER_NAME = re.compile(r"-(?!only|or-later)\w")
+GNU_NAME = re.compile(r"([AL]?GPL)-(\d(?:\.[1-9])?)(?:\.0)?")
+
 CUES = re.compile(
     r"licen[sc]e|copyright|rights\W+reserved|public\W+domain|permission\W+(?:is|to)|redistribution", re.IGNORECASE
 )
@@ -183,8 +200,9 @@ class Found(NamedTuple):
 class Notice:
     """The standard wording of a notice, and where it names the license."""
 
-    def __init__(self, license: str, marked: str) -> None:
+    def __init__(self, license: str, marked: str, short: bool = False, alone: bool = False) -> None:
         self.license, self.text = license, re.sub("[{}]", "", marked)
+        self.short, self.alone = short, alone  # its words in a row; no other word on its lines
         self.words, self.names = [], []
         for i, part in enumerate(re.split("[{}]", marked)):
             words = [plain_word(w) for w in WORDS.findall(part)]
@@ -193,6 +211,7 @@ class Notice:
             self.words += words
         self.counts = Counter(self.words)
         self.least = LEAST_SAME_WORDS * len(self.words)
+        self.longest = len(self.words) + (0 if short else SLACK)
 
     def renamed(self, changes: list[tuple[str, int, int, int, int]], words: list[str], known: set[str]) -> bool:
         """Whether differences touch the words that name the license."""
@@ -226,7 +245,7 @@ class Notice:
         first, last = equal[0][3], equal[-1][4]
         # Words before the first and after the last shared one are not part of the notice.
         changes = [c for i, c in enumerate(changes) if c[0] != "insert" or 0 < i < len(changes) - 1]
-        if same >= self.least and last - first <= len(self.words) + SLACK and not self.renamed(changes, part, known):
+        if same >= self.least and last - first <= self.longest and not self.renamed(changes, part, known):
             named = [c + i - a for _, a, b, c, _ in equal for i in range(a, b) if any(x <= i < y for x, y in self.names)]
             differences = "; ".join(
                 f"[{' '.join(self.words[a:b])}] > [{' '.join(part[c:d])}]" for kind, a, b, c, d in changes if kind != "equal"
@@ -239,12 +258,34 @@ class Notice:
         yield from self.places(words, begin + last, end, known)
 
 
+def short_notices(license: str) -> Iterator[Notice]:
+    """Labels and headings that name a license in a few words."""
+    for name in dict.fromkeys((license, GNU_NAME.sub(r"\1v\2", license))) if license not in UNNAMED else ():
+        yield Notice(license, f"SPDX-License-Identifier: {{{name}}}", short=True)
+        yield Notice(license, f"Licensed under {{{name}}}", short=True)
+        yield Notice(license, f"License: {{{name}}}", short=True, alone=True)
+    for heading in HEADINGS.get(license, ()):
+        yield Notice(license, f"{{{heading}}}", short=True, alone=True)
+
+
+def stands(notice: Notice, text: str, start: int, stop: int) -> bool:
+    """Whether what surrounds ``text[start:stop]`` lets it be the notice."""
+    if notice.short and LONGER_NAME.match(text, stop):
+        return False
+    if not notice.alone:
+        return True
+    before = text[text.rfind("\n", 0, start) + 1 : start]
+    after = text[stop:].partition("\n")[0] if stop < len(text) else ""
+    return not WORDS.search(before) and not WORDS.search(after)
+
+
 class NoticeFinder:
     """Finds the notices of all licenses in texts."""
 
     def __init__(self) -> None:
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
         self.notices = [Notice(name, marked) for name, notices in NOTICES.items() for marked in notices]
+        self.notices += [notice for name in NOTICES for notice in short_notices(name)]
         self.sizes = [len(self.plain.compress(notice.text.encode())) for notice in self.notices]
         self.known = {word for notice in self.notices for a, b in notice.names for word in notice.words[a:b]}
         self.templates = {}
@@ -266,21 +307,23 @@ class NoticeFinder:
                 at += 1
             if at >= done:
                 done = at + STEP
-                for order, begin, end, reduction in self.windows(text, spans, words, at):
+                for order, begin, end, saved in self.windows(text, spans, words, at):
                     notice = self.notices[order]
                     for first, last, *core, same, differences in notice.places(words, begin, end, self.known):
-                        key = (-same, last - first, order, first, last)
-                        candidates[key] = (*core, reduction, same / len(notice.words), differences)
+                        if not stands(notice, text, spans[first][0], spans[last - 1][1]):
+                            continue
+                        key = (-saved, -same, last - first, order, first, last)
+                        candidates[key] = (*core, saved / self.sizes[order], same / len(notice.words), differences)
         taken, found = set(), []
-        for (_, _, order, first, last), (a, b, reduction, share, differences) in sorted(candidates.items()):
+        for (*_, order, first, last), (a, b, reduction, share, differences) in sorted(candidates.items()):
             if taken.isdisjoint(range(a, b)):
                 taken.update(range(a, b))
                 start, stop = spans[first][0], spans[last - 1][1]
                 found.append(Found(start, stop - start, text[start:stop], self.notices[order].license, reduction, share, differences))
         return sorted(found)
 
-    def windows(self, text: str, spans: list[tuple[int, int]], words: list[str], at: int) -> Iterator[tuple[int, int, int, float]]:
-        """Notices that the text around word ``at`` may have: number, window and reduction."""
+    def windows(self, text: str, spans: list[tuple[int, int]], words: list[str], at: int) -> Iterator[tuple[int, int, int, int]]:
+        """Notices that the text around word ``at`` may have: number, window and bytes saved."""
         for order, notice in enumerate(self.notices):
             reach = len(notice.words) + SLACK
             begin, end = max(at - reach, 0), min(at + STEP + reach, len(words))
@@ -289,7 +332,7 @@ class NoticeFinder:
                 data = text[spans[begin][0] : spans[end - 1][1]].encode()
                 saved = len(self.plain.compress(data)) - len(self.templates[notice.license].compress(data))
                 if saved >= LEAST_REDUCTION * self.sizes[order]:
-                    yield order, begin, end, saved / self.sizes[order]
+                    yield order, begin, end, saved
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
