@@ -205,6 +205,7 @@ def test_simhash_fingerprint_and_groups(spark):
         for _ in range(8):
             mark ^= 1 << random.randrange(64) | 1 << random.randrange(64)
             marks.add(mark)
+    marks |= {min(marks) ^ 1 << k for k in range(0, 64, 2)}  # a crowded cell
     marks = sorted(marks)
     signed = [(i, m - (1 << 64) if m >> 63 else m) for i, m in enumerate(marks)]
     links = simhash.near_links(spark.createDataFrame(signed, "node long, fingerprint long"))

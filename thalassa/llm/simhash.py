@@ -9,11 +9,12 @@ Each distinct fingerprint is mapped to the number of set bits in each of its
 ``SEGMENTS`` segments.  The Manhattan distance of two such points is never more
 than the number of bits in which the fingerprints differ.  The points lie on a
 grid, and those within distance 2 have a cell in common among the cells at
-distance 0 or 1 from them.  That range join leaves only fingerprints with a
-neighbour on the grid.  They are then verified on the bits themselves: two
-fingerprints differ in at most two bits if and only if some bit pattern is at
-most one bit from both.  A pattern has at most 65 fingerprints around it, so no
-step makes pairs of a whole group, however large.
+distance 0 or 1 from them.  That range join gives the candidates, which are then
+verified on the bits.  Cells with more than ``FEW_MEMBERS`` fingerprints, as large
+groups of near copies make them, are not paired: two fingerprints differ in at
+most two bits if and only if some bit pattern is at most one bit from both, and a
+pattern has at most 65 fingerprints around it.  So no step makes all pairs of a
+group, however large.
 
 Defined results: NULL text counts as empty.  A text with fewer words than a
 shingle is one shingle; one without words has fingerprint 0 and links like any
@@ -30,7 +31,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thalassa.llm.components import smallest_reachable
@@ -45,6 +46,8 @@ MAX_BITS = 2
 # Short segments leave hardly any strangers in a cell, however many documents.
 SEGMENTS = 32
 SEGMENT_BITS = 64 // SEGMENTS
+# Fingerprints of a cell that are compared pair by pair.
+FEW_MEMBERS = 8
 
 LOWER = bytes(byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
 # Shingles whose bits are counted at once.
@@ -108,20 +111,26 @@ def near_links(points: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints at most ``MAX_BITS`` apart.
 
     ``points`` holds distinct fingerprints and the ``node`` each stands for.
-    Links within the neighbourhood of one bit pattern all go to its smallest
-    node; every one is a true link, and none that connects two groups is lost.
+    Candidates are fingerprints that share a grid cell.  In a cell of few they
+    are compared pair by pair.  Those of crowded cells meet at bit patterns
+    instead, and link to the smallest node around each; every such link is a true
+    one, and none that connects two groups is lost.
     """
     # Few bytes, but each row makes many: spread them before they grow.
     spread = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = _with_cells(points.repartition(spread))
-    shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    shared = shared.where("low != high").select("cell")
-    close = cells.join(shared, "cell", "left_semi").select("node", "fingerprint").distinct()
-    around = close.withColumn("pattern", F.explode(_patterns(F.col("fingerprint"))))
-    groups = around.groupBy("pattern").agg(F.sort_array(F.collect_list(F.struct("node", "fingerprint"))).alias("members"))
-    pairs = groups.where(F.size("members") > 1).select(
-        F.col("members")[0].alias("least"), F.explode(F.slice("members", 2, 64)).alias("other")
-    )
+    cells = _with_cells(points.repartition(spread)).select("cell", "fingerprint", "node")
+    shared = cells.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("cell"))).where("members > 1")
+    member = F.struct("node", "fingerprint")
+
+    few = shared.where(F.col("members") <= FEW_MEMBERS).groupBy("cell").agg(F.sort_array(F.collect_list(member)).alias("row"))
+    each = few.select("row", F.posexplode("row").alias("place", "least"))
+    pairs = each.select("least", F.explode(F.slice("row", F.col("place") + 2, FEW_MEMBERS)).alias("other"))
+
+    crowded = shared.where(F.col("members") > FEW_MEMBERS).select("node", "fingerprint").distinct()
+    around = crowded.withColumn("pattern", F.explode(_patterns(F.col("fingerprint"))))
+    groups = around.groupBy("pattern").agg(F.sort_array(F.collect_list(member)).alias("row"))
+    pairs = pairs.union(groups.where(F.size("row") > 1).select(F.col("row")[0], F.explode(F.slice("row", 2, 64))))
+
     differing = F.bit_count(F.col("least.fingerprint").bitwiseXOR(F.col("other.fingerprint")))
     return pairs.where(differing <= MAX_BITS).select(F.col("least.node").alias("a"), F.col("other.node").alias("b")).distinct()
 
