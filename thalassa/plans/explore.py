@@ -22,6 +22,8 @@ from thalassa.session import checkpoint_root, use_utc
 from thalassa.sources import catalog as cat
 
 CELL_DEGREES = 1.0
+# Length of the stretches of time that search requests with a time window are joined by.
+PERIOD_DAYS = 180
 MEASURED_PARAMETERS = ["pres", "temp", "psal", "pres_adjusted", "temp_adjusted", "psal_adjusted", "doxy"]
 SEARCHABLE = ["temp", "psal", "pres"]
 HALF_CIRCUMFERENCE_KM = math.pi * EARTH_RADIUS_KM
@@ -80,15 +82,24 @@ def profile_positions(profiles: DataFrame) -> DataFrame:
 
 def observations_near(requests: DataFrame, profiles: DataFrame, measurements: DataFrame) -> DataFrame:
     """Per request, the level values of its parameter observed within its
-    radius and time window."""
-    req = requests.select(
+    radius and time window.
+
+    Requests meet profiles by cell and by period, so those of other years are
+    not joined at all."""
+    def period(at: str) -> Column:
+        return F.floor(F.unix_seconds(at) / (PERIOD_DAYS * 86_400))
+
+    req = requests.where("time_from <= time_to").select(
         "request_id", "parameter", "radius_km", "time_from", "time_to",
         F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"),
-        F.explode(covering_cells(F.col("latitude"), F.col("longitude"), F.col("radius_km"))).alias("cell"))
+        F.explode(F.sequence(period("time_from"), period("time_to"))).alias("period"),
+        covering_cells(F.col("latitude"), F.col("longitude"), F.col("radius_km")).alias("cells"))
+    req = req.withColumn("cell", F.explode("cells")).drop("cells")
     prof = profile_positions(profiles).select(
         "platform_number", "cycle_number", "latitude", "longitude", "cell",
         juld_to_timestamp("juld").alias("observed_at")).where(F.col("observed_at").isNotNull())
-    pairs = (req.join(prof, "cell")
+    prof = prof.withColumn("period", period("observed_at"))
+    pairs = (req.join(prof, ["cell", "period"])
              .where(F.col("observed_at").between(F.col("time_from"), F.col("time_to")))
              .withColumn("distance_km", haversine_km("q_lat", "q_lon", "latitude", "longitude"))
              .where(F.col("distance_km") <= F.col("radius_km")))
@@ -110,7 +121,8 @@ def nearest_floats(requests: DataFrame, profiles: DataFrame, start_km: float = 5
     radius R of each open request.  Every float closer than R is seen, so a
     request with at least k floats within R has its exact answer; the others
     retry with a larger R, up to half the Earth's circumference, which
-    covers everything.  Rounds are driver-side only over open request ids.
+    covers everything.  Open requests stay a table; the driver only asks
+    whether any are left.
     """
     spark = requests.sparkSession
     # The distinct positions are read by every round: compute them once.
@@ -136,21 +148,15 @@ def nearest_floats(requests: DataFrame, profiles: DataFrame, start_km: float = 5
         ranked = (dist.withColumn("rank", F.row_number().over(w))
                   .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("request_id")))
                   .where(F.col("rank") <= F.col("k")).checkpoint(eager=True))
-        found = ranked.select("request_id", "k", "n").distinct()
-        done_ids = found.where((F.col("n") >= F.col("k")) | F.lit(last)).select("request_id")
+        done = ranked if last else ranked.where(F.col("n") >= F.col("k"))
+        results.append(done.select(
+            "request_id", F.col("rank").cast("int").alias("rank"), "platform_number", "distance_km"))
         if last:
-            done_ids = open_req.select("request_id")
-        done = [r["request_id"] for r in done_ids.collect()]
-        if done:
-            ids = spark.createDataFrame([(i,) for i in done], "request_id bigint")
-            results.append(ranked.join(F.broadcast(ids), "request_id").select(
-                "request_id", F.col("rank").cast("int").alias("rank"), "platform_number", "distance_km"))
-            open_req = open_req.join(F.broadcast(ids), "request_id", "left_anti")
-        if last or not open_req.take(1):
+            break
+        open_req = open_req.join(done.select("request_id"), "request_id", "left_anti").checkpoint(eager=True)
+        if open_req.isEmpty():
             break
         radius = min(radius * growth, HALF_CIRCUMFERENCE_KM)
-    if not results:
-        return spark.createDataFrame([], "request_id bigint, rank int, platform_number string, distance_km double")
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
