@@ -8,7 +8,7 @@ import pytest
 from conftest import data_dir
 
 from oracle import duckdb_rows, normalized, spark_rows
-from thalassa.plans import archive, explore, tables, training
+from thalassa.plans import archive, explore, sensors, tables, training
 
 CASES = {
     "scan_nc_folders": (archive.scan_nc_folders_job, archive.SCAN_NC_FOLDERS_SQL),
@@ -34,6 +34,7 @@ CASES = {
     "list_columns": (tables.list_columns_job, tables.LIST_COLUMNS_SQL),
     "null_like_counts": (tables.null_like_counts_job, tables.NULL_LIKE_COUNTS_SQL),
     "clean_text": (tables.clean_text_job, tables.CLEAN_TEXT_SQL),
+    "automatic_quality_control": (sensors.automatic_quality_control_job, sensors.FAILED_READINGS_SQL),
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,16 +112,15 @@ def trusted_levels(headers: DataFrame, measurements: DataFrame) -> DataFrame:
     return rows.withColumn("place", place).where("place = 1").select(*LEVEL_KEY, *carried, *PARAMETERS)
 
 
-def climatology(levels: DataFrame) -> DataFrame:
-    """Mean temperature and salinity per 5-degree cell, month and standard pressure.
+def at_pressures(levels: DataFrame, pressures: Sequence[int], carried: Sequence[str]) -> DataFrame:
+    """Temperature and salinity of each profile at given pressures, NULL outside its readings.
 
-    ``levels`` are trusted levels.  A profile's value at a standard pressure
-    lies on the line between its nearest readings above and below, which are a
-    minimum and a maximum, so that no profile is gathered into a list.
+    ``carried`` are columns that all levels of a profile share.  A value lies on
+    the line between the nearest readings above and below, which are a minimum
+    and a maximum, so that no profile is gathered into a list.
     """
-    profile = [*PROFILE_KEY, "observed_at", "latitude", "longitude"]
-    located = levels.where("observed_at is not null and latitude is not null and longitude is not null")
-    points = located.groupBy(*profile, "pres").agg(*(F.avg(v).alias(v) for v in CLIMATE_VARIABLES))
+    profile = [*PROFILE_KEY, *carried]
+    points = levels.groupBy(*profile, "pres").agg(*(F.avg(v).alias(v) for v in CLIMATE_VARIABLES))
 
     def nearest(variable: str, pressure: int) -> list[Column]:
         point = F.struct("pres", F.col(variable).alias("value"))
@@ -132,19 +133,29 @@ def climatology(levels: DataFrame) -> DataFrame:
         share = (F.lit(pressure) - a["pres"]) / (b["pres"] - a["pres"])
         return F.when(a["pres"] == b["pres"], a["value"]).otherwise(a["value"] + share * (b["value"] - a["value"]))
 
-    pairs = [(v, p) for v in CLIMATE_VARIABLES for p in STANDARD_PRESSURES]
+    pairs = [(v, p) for v in CLIMATE_VARIABLES for p in pressures]
     around = points.groupBy(*profile).agg(*(column for v, p in pairs for column in nearest(v, p)))
     values = F.explode(F.array(*(
-        F.struct(F.lit(p).alias("pressure"), *(value(v, p).alias(v) for v in CLIMATE_VARIABLES)) for p in STANDARD_PRESSURES)))
+        F.struct(F.lit(p).alias("pressure"), *(value(v, p).alias(v) for v in CLIMATE_VARIABLES)) for p in pressures)))
+    return around.select(*profile, values.alias("at")).select(*profile, "at.*")
+
+
+def climatology(levels: DataFrame) -> DataFrame:
+    """Mean temperature and salinity per 5-degree cell, month and standard pressure.
+
+    ``levels`` are trusted levels.
+    """
+    located = levels.where("observed_at is not null and latitude is not null and longitude is not null")
     turn = 360 // CELL_DEGREES
     # Whole turns are taken off the cell number, which is exact.
     lon_cell = F.pmod(F.floor(F.col("longitude") / CELL_DEGREES) + turn // 2, F.lit(turn)) * CELL_DEGREES - 180
-    rows = around.select(
+    rows = at_pressures(located, STANDARD_PRESSURES, ["observed_at", "latitude", "longitude"]).select(
         (F.floor(F.col("latitude") / CELL_DEGREES) * CELL_DEGREES).cast("int").alias("lat_cell"),
         lon_cell.cast("int").alias("lon_cell"),
         F.month("observed_at").alias("month"),
-        values.alias("at"),
-    ).select("lat_cell", "lon_cell", "month", "at.*")
+        "pressure",
+        *CLIMATE_VARIABLES,
+    )
     return rows.where("temp is not null or psal is not null").groupBy("lat_cell", "lon_cell", "month", "pressure").agg(
         *(f(v).alias(f"{name}_{v}") for v in CLIMATE_VARIABLES for name, f in (("mean", F.avg), ("n", F.count))))
 
