@@ -35,3 +35,17 @@ def test_approximate_recall(spark, sf001):
     recall = np.mean([len(want[q] & got.get(q, set())) / len(want[q]) for q in want])
     assert recall >= 0.9
     assert len(approx) == len(exact)
+
+
+def test_approximate_search_of_odd_vectors(spark, tmp_path):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, None), (4, [500.0, 1.0]), (5, [-1.0, 0.0]), (6, [1e-30, 1e-30])]
+    table = spark.createDataFrame([(i, str(i), i, v) for i, v in rows],
+                                  "vector_id bigint, platform_number string, cycle_number int, embedding array<float>")
+    queries = spark.createDataFrame([(7, 3, [1.0, 0.0]), (8, 99, [0.0, 2.0])], "query_id bigint, k int, embedding array<float>")
+    index = vectors.compact_index(table, str(tmp_path / "index"))
+    got = {}
+    for row in sorted(vectors.approximate_search(queries, table, index).collect()):
+        got.setdefault(row["query_id"], []).append((row["vector_id"], row["platform_number"]))
+    assert got[7] == [(1, "1"), (4, "4"), (6, "6")]
+    # Fewer candidates than wanted gives them all, those without a direction last.
+    assert [v for v, _ in got[8]] == [6, 4, 1, 5, 2]

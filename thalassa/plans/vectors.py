@@ -6,30 +6,29 @@ with NumPy and keeps only its best k per query.  A final ranking per query
 sees at most (tasks x k) rows.  Queries travel to the tasks as a broadcast
 block whose size is checked; a larger query set is processed in blocks.
 
-Approximate search is an inverted-file index: MLlib k-means clusters the
-candidates, each query probes its nearest clusters only, and the probed
-candidates are scored exactly.
+Approximate search runs the same way over an index that holds a byte per
+component.  It reads a quarter of the data, and only the few candidates that it
+picks are looked up and scored exactly.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thalassa.session import ship_code, use_utc
+from thalassa.session import new_output_path, ship_code, use_utc
 from thalassa.sources import catalog as cat
 
 RESULT_SCHEMA = "query_id bigint, rank int, vector_id bigint, platform_number string, cycle_number int, score double"
 PARTIAL_SCHEMA = "query_id bigint, vector_id bigint, platform_number string, cycle_number int, score double"
 # Queries broadcast to the tasks at once; more are handled block by block.
 QUERY_BLOCK = 4096
-# Upper bound on the clusters of the approximate index.
-MAX_CLUSTERS = 1024
+# Candidates that approximate search scores exactly for each one that a query wants.
+SPARE = 3
 
 
 def candidates(vectors: DataFrame) -> DataFrame:
@@ -61,10 +60,11 @@ def _partial_topk(query_ids: np.ndarray, query_mat: np.ndarray, ks: np.ndarray):
             cycles = batch.column("cycle_number").to_pylist()
             for qi in range(len(query_ids)):
                 k = int(ks[qi])
-                row = scores[qi]
+                # Vectors without a direction come last.
+                row = np.nan_to_num(scores[qi], nan=-np.inf)
                 take = min(k, len(row))
                 # Highest score first, ties by vector id ascending.
-                order = np.lexsort((ids, -np.nan_to_num(row, nan=-np.inf)))[:take]
+                order = np.lexsort((ids, -row))[:take]
                 cur = best.setdefault(qi, [])
                 cur.extend((float(row[j]), int(ids[j]), plats[j], cycles[j]) for j in order)
                 if len(cur) > 4 * max(kmax, 1):
@@ -78,7 +78,7 @@ def _partial_topk(query_ids: np.ndarray, query_mat: np.ndarray, ks: np.ndarray):
                 out["vector_id"].append(vid)
                 out["platform_number"].append(p)
                 out["cycle_number"].append(c)
-                out["score"].append(s)
+                out["score"].append(None if s == -np.inf else s)
         yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
             ("query_id", pa.int64()), ("vector_id", pa.int64()), ("platform_number", pa.string()),
             ("cycle_number", pa.int32()), ("score", pa.float64())]))
@@ -114,52 +114,39 @@ def exact_search(queries: DataFrame, vectors: DataFrame) -> DataFrame:
     return _rank(partials, queries.select("query_id", "k"))
 
 
-def approximate_search(queries: DataFrame, vectors: DataFrame, clusters: int | None = None,
-                       probe_fraction: float = 0.6, seed: int = 7) -> DataFrame:
-    """Top-k search among the candidates of each query's nearest clusters.
+def compact_index(vectors: DataFrame, path: str) -> DataFrame:
+    """Write the direction of every candidate in a byte per component, and nothing else of it, to ``path``."""
+    largest = F.array_max(F.transform("embedding", F.abs))
 
-    Candidates are clustered on their unit vectors by MLlib k-means; a query
-    probes the ``probe_fraction`` of clusters whose centroids score highest.
-    Every returned score is the exact cosine of that candidate.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+    def code(x: Column) -> Column:
+        return F.coalesce(F.round(F.try_divide(x, F.col("largest")) * 127).try_cast("tinyint"), F.lit(0).cast("tinyint"))
+
+    rows = candidates(vectors).withColumn("largest", largest)
+    rows.select("vector_id", F.transform("embedding", code).alias("embedding")).write.parquet(path)
+    return vectors.sparkSession.read.parquet(path)
 
-    cand = candidates(vectors)
-    n = cand.count()
-    if n == 0:
-        return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    c = clusters or min(MAX_CLUSTERS, max(1, int(math.sqrt(n))))
-    unit = cand.withColumn("features", array_to_vector(_unit(F.col("embedding"))))
-    model = KMeans(k=c, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=20).fit(unit)
-    centers = np.array([np.asarray(v) for v in model.clusterCenters()])
-    assigned = model.transform(unit).select("vector_id", "platform_number", "cycle_number", "embedding", "cluster")
-    n_probe = max(1, int(math.ceil(probe_fraction * len(centers))))
-    # The centroids are a bounded literal (at most MAX_CLUSTERS of them);
-    # each query ranks them in place and keeps its best n_probe.
-    cent = F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in centers])
-    scored_c = F.transform(cent, lambda cv, i: F.struct((-_dot(F.col("embedding"), cv)).alias("neg"), i.alias("cluster")))
-    probes = queries.select("query_id", "k", F.col("embedding").alias("q"),
-                            F.explode(F.slice(F.array_sort(scored_c), 1, n_probe)).alias("p")).select(
-        "query_id", "k", "q", F.col("p.cluster").alias("cluster"))
-    scored = probes.join(assigned, "cluster").withColumn("score", _cosine(F.col("q"), F.col("embedding")))
-    w2 = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vector_id").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= F.col("k"))
-    return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vector_id", "platform_number",
-                         "cycle_number", "score")
-
-
-def _dot(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)
 
+def approximate_search(queries: DataFrame, vectors: DataFrame, index: DataFrame) -> DataFrame:
+    """Top-k search over the :func:`compact_index` of ``vectors``.
 
-def _unit(a):
-    norm = F.sqrt(_dot(a, a))
-    return F.transform(a, lambda x: x.cast("double") / norm)
+    The index picks ``SPARE`` times as many candidates as a query wants, and
+    only these are looked up and scored exactly.
+    """
+    wanted = queries.select("query_id", (F.col("k") * SPARE).alias("k"), "embedding")
+    bare = index.select("vector_id", F.lit(None).cast("string").alias("platform_number"),
+                        F.lit(None).cast("int").alias("cycle_number"), "embedding")
+    picked = exact_search(wanted, bare).select("query_id", "vector_id")
+    rows = picked.join(queries.select("query_id", F.col("embedding").alias("q")), "query_id").join(candidates(vectors), "vector_id")
+    scored = rows.select("query_id", "vector_id", "platform_number", "cycle_number", _cosine(F.col("q"), F.col("embedding")).alias("score"))
+    return _rank(scored, queries.select("query_id", "k"))
+
+
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)
 
 
-def _cosine(a, b):
-    return _dot(a, b) / (F.sqrt(_dot(a, a)) * F.sqrt(_dot(b, b)))
+def _cosine(a: Column, b: Column) -> Column:
+    return F.try_divide(_dot(a, b), F.sqrt(_dot(a, a)) * F.sqrt(_dot(b, b)))
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -173,5 +160,7 @@ def vector_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_search_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate top-k search through a k-means inverted-file index."""
-    return approximate_search(_read(spark, data_dir, "vector_queries"), _read(spark, data_dir, "profile_vectors"))
+    """Approximate top-k search: build a compact index of the vectors and search that."""
+    vectors = _read(spark, data_dir, "profile_vectors")
+    index = compact_index(vectors, new_output_path(spark, "vector_index"))
+    return approximate_search(_read(spark, data_dir, "vector_queries"), vectors, index)
