@@ -318,7 +318,7 @@ def optimize_table(df: DataFrame, name: str, out_path: str) -> tuple[str, list[s
     files' footers.  Returns (table, empty columns, stale rows, rows after).
     """
     keys = cat.KEYS[name]
-    flags = q.emptiness_flags(df).first()
+    flags = q.emptiness_flags(df, q.undecided_columns(df)).first()
     total = int(flags["__n"])
     empty = sorted(c for i, c in enumerate(df.columns) if total > 0 and flags[f"c{i}"] and c not in keys)
     latest = df
