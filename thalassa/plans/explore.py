@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from thalassa.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_position
 from thalassa.functions.time import juld_to_timestamp, month_start
 from thalassa.operators.dedup import keep_latest
-from thalassa.session import checkpoint_root, use_utc
+from thalassa.session import use_utc
 from thalassa.sources import catalog as cat
 
 CELL_DEGREES = 1.0
+# Size of the cells in which floats are counted to find out how far to look.
+COUNT_CELL_DEGREES = 2.5
 # Length of the stretches of time that search requests with a time window are joined by.
 PERIOD_DAYS = 180
 MEASURED_PARAMETERS = ["pres", "temp", "psal", "pres_adjusted", "temp_adjusted", "psal_adjusted", "doxy"]
@@ -113,54 +115,54 @@ def observations_near(requests: DataFrame, profiles: DataFrame, measurements: Da
         "latitude", "longitude", "distance_km", "value")
 
 
-def nearest_floats(requests: DataFrame, profiles: DataFrame, start_km: float = 500.0, growth: float = 4.0) -> DataFrame:
+def radius_with_floats(requests: DataFrame, positions: DataFrame) -> DataFrame:
+    """``requests`` with a ``radius_km`` in which at least ``k`` floats surely lie.
+
+    One position of each float is counted per cell of a coarse grid.  A request
+    takes cells from the nearest on until they hold ``k`` floats, and reaches
+    to the far end of the last one; half around the Earth if there are too few.
+    The counts are one row, no longer than the grid has cells.
+    """
+    one_each = positions.groupBy("platform_number").agg(F.min(F.struct("latitude", "longitude")).alias("at"))
+    counts = one_each.groupBy(cell_of(F.col("at.latitude"), F.col("at.longitude"), COUNT_CELL_DEGREES).alias("cell")).agg(
+        F.count(F.lit(1)).alias("floats"))
+    grid = counts.agg(F.collect_list(F.struct("cell", "floats")).alias("grid"))
+
+    def reach(counted: Column) -> Column:
+        latitude = (counted["cell"]["r"] + 0.5) * COUNT_CELL_DEGREES - 90
+        longitude = (counted["cell"]["c"] + 0.5) * COUNT_CELL_DEGREES - 180
+        # No point of a cell is farther from its middle than by way of its edges.
+        edges = math.radians(COUNT_CELL_DEGREES) * EARTH_RADIUS_KM
+        return F.struct((haversine_km("latitude", "longitude", latitude, longitude) + edges).alias("km"), counted["floats"].alias("floats"))
+
+    def add(found: Column, cell: Column) -> Column:
+        more = F.struct((found["wanted"] - cell["floats"]).alias("wanted"), cell["km"].alias("km"))
+        return F.when(found["wanted"] > 0, more).otherwise(found)
+
+    start = F.struct(F.col("k").cast("long").alias("wanted"), F.lit(0.0).alias("km"))
+    radius = F.aggregate(F.array_sort(F.transform("grid", reach)), start, add,
+                         lambda found: F.when(found["wanted"] > 0, HALF_CIRCUMFERENCE_KM).otherwise(found["km"]))
+    return requests.crossJoin(grid).withColumn("radius_km", F.least(radius, F.lit(HALF_CIRCUMFERENCE_KM))).drop("grid")
+
+
+def nearest_floats(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per request, its k floats of smallest haversine distance (over all the
     float's positions), ties by platform number, ranked 1..k.
 
-    Exact by expanding search circles: a round looks only at the cells within
-    radius R of each open request.  Every float closer than R is seen, so a
-    request with at least k floats within R has its exact answer; the others
-    retry with a larger R, up to half the Earth's circumference, which
-    covers everything.  Open requests stay a table; the driver only asks
-    whether any are left.
+    Every request first gets a radius that surely holds k floats, so one join
+    with the positions in the cells of that circle finds the exact answer.
     """
-    spark = requests.sparkSession
-    # The distinct positions are read by every round: compute them once.
-    checkpoint_root(spark)
-    pos = profile_positions(profiles).select("platform_number", "latitude", "longitude", "cell").distinct() \
-        .checkpoint(eager=True)
-    open_req = requests.select("request_id", "latitude", "longitude", "k")
-    results = []
-    radius = start_km
-    while True:
-        last = radius >= HALF_CIRCUMFERENCE_KM
-        req = open_req.withColumn("radius_km", F.lit(float(radius))).select(
-            "request_id", "k", "radius_km", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"),
-            F.explode(covering_cells(F.col("latitude"), F.col("longitude"), F.col("radius_km"))).alias("cell"))
-        dist = (req.join(pos, "cell")
-                .withColumn("d", haversine_km("q_lat", "q_lon", "latitude", "longitude"))
-                .where(F.col("d") <= F.col("radius_km"))
-                .groupBy("request_id", "k", "platform_number").agg(F.min("d").alias("distance_km")))
-        w = Window.partitionBy("request_id").orderBy(F.col("distance_km").asc(), F.col("platform_number").asc())
-        # Each round keeps only its k best floats per request, with the number
-        # of floats it found, and is checkpointed so the stop test and the
-        # final union read those rows rather than recomputing the join.
-        ranked = (dist.withColumn("rank", F.row_number().over(w))
-                  .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("request_id")))
-                  .where(F.col("rank") <= F.col("k")).checkpoint(eager=True))
-        done = ranked if last else ranked.where(F.col("n") >= F.col("k"))
-        results.append(done.select(
-            "request_id", F.col("rank").cast("int").alias("rank"), "platform_number", "distance_km"))
-        if last:
-            break
-        open_req = open_req.join(done.select("request_id"), "request_id", "left_anti").checkpoint(eager=True)
-        if open_req.isEmpty():
-            break
-        radius = min(radius * growth, HALF_CIRCUMFERENCE_KM)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    positions = profile_positions(profiles).select("platform_number", "latitude", "longitude", "cell").distinct()
+    wanted = radius_with_floats(requests.select("request_id", "latitude", "longitude", "k"), positions)
+    wanted = wanted.select("request_id", "k", "radius_km", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
+    around = covering_cells(F.col("q_lat"), F.col("q_lon"), F.col("radius_km"))
+    found = (wanted.withColumn("cell", F.explode(around)).join(positions, "cell")
+             .withColumn("distance_km", haversine_km("q_lat", "q_lon", "latitude", "longitude"))
+             .where(F.col("distance_km") <= F.col("radius_km"))
+             .groupBy("request_id", "k", "platform_number").agg(F.min("distance_km").alias("distance_km")))
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy("distance_km", "platform_number"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= F.col("k")).select(
+        "request_id", "rank", "platform_number", "distance_km")
 
 
 # ------------------------------------------------------------ summaries
