@@ -150,3 +150,15 @@ def test_cutting_tables_down_first_picks_the_same_rows(spark):
             got = training.latest_observations(*parts)
             assert got.columns == expected.columns
             assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_csv_export_is_compressed_and_whole(spark, tmp_path):
+    """Text that every row repeats takes little space, and all values come back."""
+    schema = "platform_number string, project_name string, temp double"
+    rows = [(str(n), 'a "quoted", long name ' * 20, None if n % 7 == 0 else n / 4) for n in range(2000)]
+    table = spark.createDataFrame(rows, schema)
+    shape = training.export_training_table(table, str(tmp_path / "parquet"), str(tmp_path / "csv")).first()
+    assert tuple(shape) == (2000, 3)
+    assert sum(f.stat().st_size for f in (tmp_path / "csv").iterdir()) < 2000 * 20 * len('a "quoted", long name ') / 10
+    back = spark.read.schema(schema).csv(str(tmp_path / "csv"), header=True, escape='"', ignoreTrailingWhiteSpace=False)
+    assert sorted(map(str, back.collect())) == sorted(map(str, table.collect()))

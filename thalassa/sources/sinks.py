@@ -10,16 +10,19 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, compressed: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as CSV: a header row, missing values as
     empty fields, quotes escaped by doubling, blanks around values kept.
 
     ``single_file`` funnels the rows through one task to produce one part
     file; use it only for exports meant to be opened as one file.
+    ``compressed`` writes gzip files, which suits wide tables that repeat
+    much text; CSV readers open them as they do plain ones.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
         .option("header", True)
+        .option("compression", "gzip" if compressed else "none")
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
