@@ -162,3 +162,17 @@ def test_csv_export_is_compressed_and_whole(spark, tmp_path):
     assert sum(f.stat().st_size for f in (tmp_path / "csv").iterdir()) < 2000 * 20 * len('a "quoted", long name ') / 10
     back = spark.read.schema(schema).csv(str(tmp_path / "csv"), header=True, escape='"', ignoreTrailingWhiteSpace=False)
     assert sorted(map(str, back.collect())) == sorted(map(str, table.collect()))
+
+
+def test_training_table_leaves_compressed_csv(spark, tmp_path):
+    """The CSV beside the returned Parquet table has its rows, in gzip files."""
+    header = "platform_number string, cycle_number int, direction string"
+    profiles = spark.createDataFrame([("f", n, "A") for n in range(50)], header)
+    meta = spark.createDataFrame([("f", "APEX")], "platform_number string, platform_type string")
+    for name, table in (("profiles", profiles), ("meta", meta)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    table = training.training_table_job(spark, str(tmp_path))
+    folder = os.path.dirname(os.path.dirname(table.inputFiles()[0])) + "/csv"
+    files = [name for name in os.listdir(folder.removeprefix("file://")) if name.startswith("part-")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert spark.read.csv(folder, header=True).count() == table.count() == 50
