@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thalassa.functions.geo import haversine_km, valid_position
+from thalassa.operators.spreading import spread_by_key
 from thalassa.plans.explore import cell_of, covering_cells
 from thalassa.plans.review import PROFILE_KEY, analysis_ready_levels_job, at_pressures
 from thalassa.session import stored
@@ -53,7 +54,7 @@ def failed_readings(measurements: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     parts = F.explode(F.array(*(F.struct(F.lit(p).alias("parameter"), F.col(p).alias("value")) for p in LIMITS)))
-    rows = measurements.select(*PROFILE_KEY, "pres", *LIMITS).repartition(*PROFILE_KEY)
+    rows = spread_by_key(measurements.select(*PROFILE_KEY, "pres", *LIMITS), PROFILE_KEY)
     readings = rows.select(*PROFILE_KEY, "pres", parts.alias("reading")).select(*PROFILE_KEY, "reading.parameter", "pres", "reading.value")
     readings = readings.where("pres is not null and value is not null and not isnan(pres) and not isnan(value)").distinct()
     outside = ~value.between(_by_parameter(lambda x: F.lit(x.least)), _by_parameter(lambda x: F.lit(x.most)))
