@@ -11,6 +11,7 @@ from thalassa.functions.geo import haversine_km
 from thalassa.functions.text import decode_hex_text
 from thalassa.functions.time import juld_to_timestamp
 from thalassa.operators.dedup import keep_latest
+from thalassa.operators.spreading import spread_by_key
 from thalassa.session import new_output_path, use_utc
 from thalassa.sources.catalog import read_table
 
@@ -94,7 +95,9 @@ def trusted_levels(headers: DataFrame, measurements: DataFrame) -> DataFrame:
         present(F.col("latitude")).alias("latitude"),
         present(F.col("longitude")).alias("longitude"),
     )
-    rows = measurements.join(headers, PROFILE_KEY)
+    # Dealt out by profile once, which serves the choice of a row per level and sums per profile.
+    read = [f"{name}{part}" for name in PARAMETERS for part in ("", "_qc", "_adjusted")]
+    rows = spread_by_key(measurements.select(*LEVEL_KEY, *read), PROFILE_KEY).join(headers, PROFILE_KEY)
     uses_adjusted = F.coalesce(F.col("data_mode").isin(ADJUSTED_MODES), F.lit(False))
 
     def adjusted(name: str) -> Column:
