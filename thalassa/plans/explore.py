@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from thalassa.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_position
 from thalassa.functions.time import juld_to_timestamp, month_start
 from thalassa.operators.dedup import keep_latest
+from thalassa.operators.spreading import spread_by_key
 from thalassa.session import use_utc
 from thalassa.sources import catalog as cat
 
@@ -188,7 +189,8 @@ def profile_summaries(profiles: DataFrame, measurements: DataFrame) -> DataFrame
     """One summary per profile from its latest header and all its levels.
 
     Levels are aggregated per key before the join, so the join sees one row
-    per profile on each side.
+    per profile on each side.  They are dealt out by profile first: counting
+    distinct levels groups by level, and those groups are as many as the rows.
     """
     head = keep_latest(profiles, ["platform_number", "cycle_number"]).select(
         "platform_number", "cycle_number",
@@ -197,7 +199,9 @@ def profile_summaries(profiles: DataFrame, measurements: DataFrame) -> DataFrame
         F.when(~F.isnan("longitude"), F.col("longitude")).alias("longitude"))
     pres = F.when(_present(F.col("pres")), F.col("pres"))
     temp = F.when(_present(F.col("temp")), F.col("temp"))
-    levels = measurements.groupBy("platform_number", "cycle_number").agg(
+    key = ["platform_number", "cycle_number"]
+    rows = spread_by_key(measurements.select(*key, "n_levels", "pres", "temp"), key)
+    levels = rows.groupBy(*key).agg(
         F.count_distinct(F.when(pres.isNotNull(), F.col("n_levels"))).alias("level_count"),
         F.max(pres).alias("max_pres"), F.min(temp).alias("min_temp"), F.max(temp).alias("max_temp"))
     out = head.join(levels, ["platform_number", "cycle_number"], "left").withColumn(
