@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from thalassa.plans.explore import profile_summaries
 from thalassa.plans.review import PROFILE_KEY, present
-from thalassa.session import new_output_path, use_utc
+from thalassa.session import new_output_path, stored, use_utc
 from thalassa.sources.catalog import read_table
 
 DIMENSIONS = 32
@@ -101,6 +101,8 @@ def embed_profiles(summaries: DataFrame, version: str, path: str) -> DataFrame:
     ``<path>/encoder``; later profiles get comparable vectors from it.
     """
     spark = summaries.sparkSession
+    # Read twice, to fit and to encode; the levels behind them only once.
+    summaries = stored(summaries, "summaries")
     encoder = WaterEncoder.fit(summaries)
     encoder.save(spark, f"{path}/encoder")
     encoder.encode(summaries).select(
