@@ -8,6 +8,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 from conftest import data_dir
+from pyspark.sql import functions as F
 from test_upsert_files import prof_file
 
 from thalassa.plans import ingest
@@ -135,3 +136,22 @@ def test_failed_files_load_once_whole_copies_arrive(spark):
     once = load(later, "once")
     for table in ("profiles", "measurements", "processedfiles", "errors"):
         assert rows(f"{out}/second/{table}", "processed_at") == rows(once[table], "processed_at"), table
+
+
+def test_a_stream_chunk_reads_the_ledger_once(spark):
+    from thalassa.streaming import ingest_stream as st
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(name):
+        reads.add(1)
+        return name
+
+    entries = spark.createDataFrame([("a.nc", None)], "filename string, processed_at timestamp")
+    ledger = entries.withColumn("filename", F.udf(read, "string").asNondeterministic()("filename"))
+    files = spark.createDataFrame([(f"/in/prof_files/{n}", "prof", n, bytearray(b"CDF")) for n in ("a.nc", "b.nc")],
+                                  "path string, kind string, filename string, content binary")
+    state = st.StreamState(spark, tempfile.mkdtemp(), ledger)
+    state.process_chunk(files, 0)
+    assert {(r["filename"], r["status"]) for r in state.statuses().collect()} == {("a.nc", "skipped"), ("b.nc", "failed")}
+    assert reads.value == 1
