@@ -155,3 +155,20 @@ def test_a_stream_chunk_reads_the_ledger_once(spark):
     state.process_chunk(files, 0)
     assert {(r["filename"], r["status"]) for r in state.statuses().collect()} == {("a.nc", "skipped"), ("b.nc", "failed")}
     assert reads.value == 1
+
+
+def test_moving_a_file_takes_few_calls_to_the_jvm(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "incoming" / "prof_files"
+    folder.mkdir(parents=True)
+    names = [f"R7777777_{n:03d} [a].nc" for n in range(100)]
+    for name in names:
+        (folder / name).write_text(name)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **more: calls.append(args) or send(*args, **more))
+    paths = [f"file:{folder}/{name}" for name in [*names, "missing.nc"]]
+    assert ingest.move_files(spark, paths, str(tmp_path / "processed")) == len(names)
+    assert {f.name: f.read_text() for f in (tmp_path / "processed" / "processed_prof_files").iterdir()
+            if not f.name.endswith(".crc")} == {name: name for name in names}
+    assert not list(folder.glob("*.nc"))
+    assert len(calls) < 10 * len(names)
