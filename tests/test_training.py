@@ -176,3 +176,14 @@ def test_training_table_leaves_compressed_csv(spark, tmp_path):
     files = [name for name in os.listdir(folder.removeprefix("file://")) if name.startswith("part-")]
     assert files and all(name.endswith(".csv.gz") for name in files)
     assert spark.read.csv(folder, header=True).count() == table.count() == 50
+
+
+def test_long_notes_take_little_space_in_the_export(spark, tmp_path):
+    """Notes too long for a dictionary, repeated by every level of a float, are stored about once."""
+    levels = spark.range(40_000, numPartitions=1).selectExpr("cast(id div 100 as string) as platform_number", "id as n_levels")
+    # Made-up notes of 12,800 characters that share no text.
+    notes = "array_join(transform(sequence(1, 200), i -> sha2(concat(platform_number, '-', i), 256)), '') as deployment_notes"
+    table = levels.selectExpr("*", notes)
+    training.export_training_table(table, str(tmp_path / "parquet"), str(tmp_path / "csv"))
+    assert sum(f.stat().st_size for f in (tmp_path / "parquet").iterdir()) < 3 * 400 * 12_800
+    assert spark.read.parquet(str(tmp_path / "parquet")).exceptAll(table).isEmpty()

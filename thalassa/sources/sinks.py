@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from thalassa.session import PARQUET_CODEC
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as Parquet."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", PARQUET_CODEC).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, compressed: bool = False) -> None:
