@@ -172,3 +172,25 @@ def test_moving_a_file_takes_few_calls_to_the_jvm(spark, tmp_path, monkeypatch):
             if not f.name.endswith(".crc")} == {name: name for name in names}
     assert not list(folder.glob("*.nc"))
     assert len(calls) < 10 * len(names)
+
+
+def test_a_retry_leaves_levels_of_other_profiles_where_they_are(spark, tmp_path):
+    """Only profiles in the retried files go through the merge; the table is that of one load."""
+    contents = {f"file:/a/prof_files/R7777777_00{n}.nc": bytes(prof_file([n], "A", True)) for n in (1, 2, 3)}  # made up
+
+    def listing(cut):
+        rows = [(path, None, len(c), bytearray(c[:-40] if path.endswith(cut) else c)) for path, c in contents.items()]
+        return spark.createDataFrame(rows, archive.LISTING_SCHEMA)
+
+    def load(name, cut, tables, ledger, retried=None):
+        return ingest.ArchiveLoad(spark, listing(cut), ledger, tables, f"{tmp_path}/{name}", retried=retried)
+
+    empty = {n: spark.createDataFrame([], cat.BASE_SCHEMAS[n]) for n in [*ingest.LOAD_TABLES, "processedfiles"]}
+    first = load("first", "003.nc", empty, empty["processedfiles"]).write_all()
+    tables = {name: spark.read.parquet(first[name]) for name in ingest.LOAD_TABLES}
+    second = load("second", "none", tables, spark.read.parquet(first["processedfiles"]), spark.read.parquet(first["errors"]))
+    levels = second.measurements()
+    assert "LeftAnti" in levels._jdf.queryExecution().executedPlan().toString()
+    whole = load("whole", "none", empty, empty["processedfiles"]).measurements()
+    assert levels.columns == whole.columns
+    assert sorted(map(str, levels.collect())) == sorted(map(str, whole.collect())) != []
