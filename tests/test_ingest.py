@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,6 +67,38 @@ def test_files_of_a_batch_are_split_by_arrival_without_a_window_over_all(spark):
     assert "row_number" not in chunks._jdf.queryExecution().toString()
 
 
+class DecodesTwoAtOnce(st.StreamState):
+    """Writes the decoded files of the first two chunks only once both are at it."""
+
+    meeting = threading.Barrier(2, timeout=120)
+
+    def _write(self, df, name, seq):
+        if name == "decoded" and seq < 2:
+            self.meeting.wait()
+        super()._write(df, name, seq)
+
+
+def test_chunks_of_a_batch_are_decoded_at_once_and_recorded_in_order(spark, monkeypatch):
+    folder, scratch = data_dir("sf0.001"), tempfile.mkdtemp(prefix="ingest-test-")
+    listing, ledger = (cat.read_table(spark, folder, n) for n in ("nc_files", "processedfiles"))
+    # Made up for the test: every file arrives again in another folder, after all others.
+    later = listing.selectExpr("replace(path, 'incoming', 'again') path", "modification_time + interval 10 years modification_time",
+                               "length", "content")
+    once = ingest.ArchiveLoad(spark, listing, ledger, cat.dataset_tables(spark, folder, ingest.LOAD_TABLES), f"{scratch}/once")
+    expected = {(r["filename"], r["status"]) for r in once.statuses().collect()}
+    monkeypatch.setattr(st, "FILES_PER_BATCH", -(-len(expected) // 3))
+    monkeypatch.setattr(st, "CHUNKS_APART", 2)
+    state = DecodesTwoAtOnce(spark, f"{scratch}/state", ledger)
+    for _ in range(2):  # the second time as after a crash before the checkpoint
+        state.process_batch(listing.unionByName(later), 0)
+        assert state.chunks("ledger") == list(range(6))
+        found = state.statuses().collect()
+        assert {(r["filename"], r["status"]) for r in found if "/again/" not in r["path"]} == expected
+        assert {(r["filename"], r["status"]) for r in found if "/again/" in r["path"]} == {
+            (name, "failed" if status == "failed" else "skipped") for name, status in expected}
+        assert state.ledger_now().count() == state.ledger_now().select("filename").distinct().count()
+
+
 def test_stream_job_resumes_in_its_run_folder(spark):
     run = os.path.join(tempfile.mkdtemp(prefix="ingest-test-"), "run")
     folder = data_dir("sf0.001")
