@@ -154,6 +154,14 @@ def test_encoders_equal_the_library():
             assert list(map(encoder.decode, expected)) == [library.decode(ids, skip_special_tokens=False) for ids in expected]
 
 
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoder = LibraryEncoder(BYTES)
+    words = ["house", "wasser", "été", "river"]
+    text = " ".join(a + mark + b for a in words for b in words for mark in (". ", ", ", "\n", ".\n", "! "))
+    assert encoder.encode([text])[0] == np.array(Tokenizer.from_file(BYTES).encode(text).ids, "<u4").tobytes()
+    assert len(encoder.known) <= 2 * len(words) + 5  # with and without a space; marks, line end and empty text
+
+
 def test_packing_places_each_token_once():
     random.seed(5)
     packer = packing.TierPacker(1 << 40)

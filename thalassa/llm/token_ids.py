@@ -8,10 +8,12 @@ once for each distinct piece.  The ids are those of the whole text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import compress
 from types import ModuleType
 
 import numpy as np
@@ -22,6 +24,12 @@ import pyarrow.compute as pc
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACES_IN_A_ROW = f"[{SPACE}]{{2}}"
+# A word with at most a space before it.
+WORD = re.compile(f" ?[^{SPACE}]+")
+# Byte-level patterns also cut at line ends and between a letter and a mark.  In texts without
+# white space in a row, a space and a tab can stand for such a cut.
+CUT = " \t"
+LETTER_AND_MARK = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])"
 
 # Characters of text worked on at once.
 SLICE_CHARS = 4_000_000
@@ -60,10 +68,11 @@ class PieceMemory:
     """Ids of pieces seen before; subclasses encode the new ones.
 
     Ids are little-endian unsigned 32-bit integers in ``bytes``.  ``spaced``
-    says whether white space has ids of its own or is part of words.
+    says whether white space has ids of its own or is part of words, and
+    ``byte_level`` whether texts are split by the pattern of byte-level tokenizers.
     """
 
-    spaced = False
+    spaced = byte_level = False
 
     def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
@@ -99,6 +108,9 @@ class PieceMemory:
         """Texts cut at single spaces, all distinct words looked up at once."""
         if not len(column):
             return []
+        if self.byte_level:
+            column = pc.replace_substring(column, "\n", f"{CUT}\n{CUT}")
+            column = pc.replace_substring_regex(column, LETTER_AND_MARK, f"\\1{CUT}\\2")
         words = pc.split_pattern(column, " ")
         coded = words.values.dictionary_encode()
         word, borders = coded.indices.to_numpy().copy(), words.offsets.to_numpy()
@@ -106,7 +118,7 @@ class PieceMemory:
         if self.spaced:  # only the first word of a text has no space before it
             first = [pieces[i] for i in word[borders[:-1]]]
             word[borders[:-1]] = len(pieces) + np.arange(len(first))
-            pieces = [" " + piece for piece in pieces] + first
+            pieces = [piece[1:] if piece[:1] == "\t" else " " + piece for piece in pieces] + first
         ids = self._lookup(pieces)
         sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         starts = np.cumsum(sizes) - sizes
@@ -122,11 +134,13 @@ class LibraryEncoder(PieceMemory):
     """Encodes with a tokenizer file, without adding special tokens.
 
     New pieces go to the library many at a time with a special token between
-    them, at which it always splits.
+    them, at which it always splits.  Byte-level tokenizers get words with line
+    ends between them, which takes less time.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.models import BPE
 
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
@@ -138,17 +152,36 @@ class LibraryEncoder(PieceMemory):
         self.border = border.content
         one, other, both = (ids.tolist() for ids in self._ids(["a", "b", "a b"]))
         self.spaced = both != one + other
+        spec = json.loads(self.tokenizer.to_str())
+        splitter = spec["pre_tokenizer"] or {}
+        self.byte_level = (self.spaced and not spec["normalizer"] and splitter["type"] == "ByteLevel"
+                           and splitter["use_regex"] and not splitter["add_prefix_space"])
+        if self.byte_level:
+            self.line_end_id = int(next(self._ids(["\n"]))[0])
+            if spec["model"]["type"] == "BPE":  # the library's own memory of words costs more than it saves here
+                options = {k: v for k, v in spec["model"].items() if k not in ("type", "vocab", "merges") and v is not None}
+                merges = [tuple(pair) for pair in spec["model"]["merges"]]
+                self.tokenizer.model = BPE(spec["model"]["vocab"], merges, cache_capacity=0, **options)
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        if not self.byte_level:
+            return self._encode_between(pieces, self.border, self.border_id)
+        is_word = [WORD.fullmatch(piece) is not None for piece in pieces]
+        words = iter(self._encode_between(list(compress(pieces, is_word)), "\n", self.line_end_id))
+        others = iter(self._encode_between([p for p, word in zip(pieces, is_word) if not word], self.border, self.border_id))
+        return [next(words if word else others) for word in is_word]
+
+    def _encode_between(self, pieces: list[str], border: str, border_id: int) -> list[bytes]:
+        """Ids of the pieces, encoded with ``border`` between them."""
         parts = [pieces[i : i + JOINED_PIECES] for i in range(0, len(pieces), JOINED_PIECES)]
         out: list[bytes] = []
-        for part, ids in zip(parts, self._ids([self.border.join(part) for part in parts])):
-            ends = np.flatnonzero(ids == self.border_id)
+        for part, ids in zip(parts, self._ids([border.join(part) for part in parts])):
+            ends = np.flatnonzero(ids == border_id)
             if len(ends) == len(part) - 1:
                 data = ids.tobytes()
                 bounds = zip([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)])
                 out += (data[4 * a : 4 * b] for a, b in bounds)
-            else:  # a piece holds the special token itself
+            else:  # a piece holds the border itself
                 out += (ids.tobytes() for ids in self._ids(part))
         return out
 
